@@ -173,16 +173,17 @@ def anova(df: DataFrame, target: str, factor: str) -> DataFrame:
     # ``groups`` is an aggregate over the factor's levels, so a window over
     # all of it is a small, single-task step.
     g = groups.select(
-        "*", F.sum("n").over(whole).alias("N"),
-        (F.sum(F.col("n") * F.col("m")).over(whole) / F.sum("n").over(whole)).alias("M"),
-        F.count(F.lit(1)).over(whole).alias("G"))
-    tot = g.agg(F.sum(F.col("n") * (F.col("m") - F.col("M")) ** 2).alias("ssb"),
-                F.sum("ss").alias("ssw"), F.first("N").alias("N"), F.first("G").alias("G"))
+        "*", F.sum("n").over(whole).alias("tot_n"),
+        (F.sum(F.col("n") * F.col("m")).over(whole) / F.sum("n").over(whole)).alias("tot_m"),
+        F.count(F.lit(1)).over(whole).alias("n_groups"))
+    tot = g.agg(F.sum(F.col("n") * (F.col("m") - F.col("tot_m")) ** 2).alias("ssb"),
+                F.sum("ss").alias("ssw"), F.first("tot_n").alias("tot_n"),
+                F.first("n_groups").alias("n_groups"))
     t = tot.select(
-        (F.col("G") - 1).cast("long").alias("dfb"), (F.col("N") - F.col("G")).cast("long").alias("dfw"),
-        "ssb", "ssw")
-    t = t.select("*", F.try_divide(F.col("ssb"), F.col("dfb")).alias("msb"),
-                 F.try_divide(F.col("ssw"), F.col("dfw")).alias("msw"))
+        (F.col("n_groups") - 1).cast("long").alias("dfb"),
+        (F.col("tot_n") - F.col("n_groups")).cast("long").alias("dfw"), "ssb", "ssw")
+    t = t.select("*", F.when(F.col("dfb") > 0, F.col("ssb") / F.col("dfb")).alias("msb"),
+                 F.when(F.col("dfw") > 0, F.col("ssw") / F.col("dfw")).alias("msw"))
     return t.select(F.explode(F.array(
         F.struct(F.lit("between").alias("source"), F.col("dfb").alias("df"),
                  F.col("ssb").alias("sum_sq"), F.col("msb").alias("mean_sq"),

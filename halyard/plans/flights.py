@@ -216,18 +216,28 @@ def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_residual_profile(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
-    """Residual mean and spread along the fitted value of ArrDelay ~ DepDelay."""
+    """Residual mean and spread along the fitted value of ArrDelay ~ DepDelay.
+
+    The fitted value is linear in DepDelay, so its equal-width bin is computed
+    from the (integer) predictor itself, which places rows on bin edges
+    exactly rather than by floating-point luck."""
     f = flights(spark, data_dir).filter(F.col("ArrDelay").isNotNull() & F.col("DepDelay").isNotNull())
     x, y = F.col("DepDelay").cast("double"), F.col("ArrDelay").cast("double")
     fit = f.agg((F.covar_pop(x, y) / F.var_pop(x)).alias("b"), F.avg(x).alias("mx"),
-                F.avg(y).alias("my"))
-    fit = fit.select("b", (F.col("my") - F.col("b") * F.col("mx")).alias("a"))
-    scored = f.join(F.broadcast(fit), how="inner").select(
-        (F.col("a") + F.col("b") * x).alias("fitted"), y.alias("y"))
-    scored = scored.withColumn("residual", F.col("y") - F.col("fitted"))
-    rng = scored.agg(F.min("fitted").alias("lo"), F.max("fitted").alias("hi"))
-    b = scored.join(F.broadcast(rng), how="inner").withColumn(
-        "bin", equal_width_bin(F.col("fitted"), F.col("lo"), F.col("hi"), bins))
+                F.avg(y).alias("my"), F.min(x).alias("xlo"), F.max(x).alias("xhi"))
+    fit = fit.select("b", "xlo", "xhi", (F.col("my") - F.col("b") * F.col("mx")).alias("a"))
+    fit = fit.select("*", F.least(F.col("a") + F.col("b") * F.col("xlo"),
+                                  F.col("a") + F.col("b") * F.col("xhi")).alias("lo"),
+                     F.greatest(F.col("a") + F.col("b") * F.col("xlo"),
+                                F.col("a") + F.col("b") * F.col("xhi")).alias("hi"))
+    scored = f.join(F.broadcast(fit), how="inner")
+    up = F.col("b") >= 0
+    pos = F.when(up, x - F.col("xlo")).otherwise(F.col("xhi") - x)
+    raw = F.floor(pos * bins / (F.col("xhi") - F.col("xlo"))) + 1
+    b = scored.select(
+        (y - (F.col("a") + F.col("b") * x)).alias("residual"), "lo", "hi",
+        F.when(F.col("xhi") == F.col("xlo"), F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
+         .cast("int").alias("bin"))
     return (b.groupBy("bin").agg(
                 F.count(F.lit(1)).alias("n"), F.avg("residual").alias("mean_residual"),
                 F.stddev_samp("residual").alias("sd_residual"),
