@@ -80,26 +80,25 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 def describe(df: DataFrame, cols: Sequence[str], table_name: str | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of
-    numeric columns, over finite non-null values.  Long form, one row per
-    column; quartiles interpolate linearly at position ``(count-1)*q``."""
-    frames = []
-    for c in cols:
+    numeric columns over their finite non-null values, all columns in one
+    aggregation pass.  Long form, one row per column; quartiles interpolate
+    linearly at position ``(count-1)*q`` (exact ``percentile``, whose state
+    is a map of distinct values)."""
+    aggs = []
+    for i, c in enumerate(cols):
         v = qcol(c).cast("double")
-        good = df.select(v.alias("v")).filter(
-            F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != float("inf")))
-        stats = good.agg(
-            F.count("v").alias("count"), F.avg("v").alias("mean"),
-            F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
-            F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-            F.max("v").alias("max"))
-        frames.append(stats.select(
-            F.lit(c).alias("column"), "count", "mean",
-            F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-            F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-            F.col("_q")[2].alias("q75"), "max"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+        g = F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")), v)
+        aggs += [F.count(g).alias(f"n{i}"), F.avg(g).alias(f"a{i}"),
+                 F.stddev_samp(g).alias(f"s{i}"), F.min(g).alias(f"lo{i}"),
+                 F.percentile(g, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
+                 F.max(g).alias(f"hi{i}")]
+    wide = df.agg(*aggs)
+    entries = [F.struct(
+        F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"a{i}").alias("mean"),
+        F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("std"), F.col(f"lo{i}").alias("min"),
+        F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"),
+        F.col(f"q{i}")[2].alias("q75"), F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)]
+    out = wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
     return out
