@@ -285,3 +285,87 @@ def pca_from_moments(m: Moments, features: Sequence[str]):
         if vecs[i, j] < 0:
             vecs[:, j] = -vecs[:, j]
     return names, vals, vecs, m.mean[fi][keep], sd[keep]
+
+
+def cell_regression(cells: "list[tuple[tuple, float, float, float]]", n_factors: int):
+    """Least squares of y on an intercept plus one indicator per level of
+    each factor, from cell sufficient statistics ``(levels, n, sum_y,
+    sum_y2)`` (one cell per distinct level combination, so the input is
+    bounded by the product of the factors' level counts).  Returns ``(n,
+    p, r2, adj_r2)`` where p is the design rank minus one (aliased
+    indicators add nothing)."""
+    levels = [sorted({c[0][f] for c in cells}, key=lambda v: (v is None, str(v)))
+              for f in range(n_factors)]
+    index = []
+    offset = 1
+    for lv in levels:
+        index.append({v: offset + i for i, v in enumerate(lv)})
+        offset += len(lv)
+    m = len(cells)
+    x = np.zeros((m, offset))
+    x[:, 0] = 1.0
+    w = np.zeros(m)
+    sy = np.zeros(m)
+    syy = 0.0
+    for r, (key, n, s, ss) in enumerate(cells):
+        for f in range(n_factors):
+            x[r, index[f][key[f]]] = 1.0
+        w[r], sy[r] = n, s
+        syy += ss
+    n = float(w.sum())
+    xtx = (x * w[:, None]).T @ x
+    xty = x.T @ sy
+    rank = int(np.linalg.matrix_rank(xtx, tol=1e-8 * max(1.0, np.abs(xtx).max())))
+    b = np.linalg.pinv(xtx, rcond=1e-10, hermitian=True) @ xty
+    tss = syy - sy.sum() ** 2 / n
+    rss = max(syy - b @ xty, 0.0)
+    p = rank - 1
+    r2 = 1 - rss / tss if tss > 0 else None
+    dof = n - p - 1
+    adj = 1 - (1 - r2) * (n - 1) / dof if (r2 is not None and dof > 0) else None
+    return n, p, r2, adj
+
+
+def fixed_effects(df: DataFrame, target: str, features: Sequence[str], factor: str) -> dict:
+    """Least squares of ``target`` on numeric ``features`` plus one effect
+    per level of ``factor`` (within transformation: features and target are
+    centred on their level means, slopes come from the centred moments, and
+    each level's effect from its means).  Level means are an aggregate over
+    the factor's levels; the centring join is broadcast.  Returns slopes,
+    per-level effects and the row-weighted mean effect used for levels not
+    seen in fitting."""
+    cols = [*features, target]
+    means = df.groupBy(factor).agg(F.count(F.lit(1)).alias("_n"),
+                                   *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in cols])
+    centred = df.join(F.broadcast(means), factor).select(
+        *[(F.col(c).cast("double") - F.col(f"_m_{c}")).alias(c) for c in cols])
+    mom = moments(centred, {c: F.col(c) for c in cols}, shift=np.zeros(len(cols)))
+    s = mom.s2
+    k = len(features)
+    sxx, sxy = s[:k, :k], s[:k, k]
+    keep = _sweep_select(sxx)
+    coef = np.zeros(k)
+    if keep:
+        coef[keep] = np.linalg.solve(sxx[np.ix_(keep, keep)], sxy[keep])
+    rows = means.collect()
+    effects, total, weighted = {}, 0.0, 0.0
+    for r in rows:
+        eff = r[f"_m_{target}"] - sum(coef[i] * r[f"_m_{c}"] for i, c in enumerate(features))
+        effects[r[factor]] = eff
+        total += r["_n"]
+        weighted += r["_n"] * eff
+    return {"features": list(features), "coef": coef, "effects": effects,
+            "default": weighted / total if total else 0.0, "factor": factor}
+
+
+def fixed_effects_predict(model: dict, cols: Mapping[str, Column], level: Column) -> Column:
+    """Prediction column of a ``fixed_effects`` model."""
+    effects = model["effects"]
+    expr = F.lit(float(model["default"]))
+    if effects:
+        mapping = F.create_map(*[x for k, v in effects.items() if k is not None
+                                 for x in (F.lit(k), F.lit(float(v)))])
+        expr = F.coalesce(mapping[level], expr)
+    for name, w in zip(model["features"], model["coef"]):
+        expr = expr + F.lit(float(w)) * cols[name].cast("double")
+    return expr
