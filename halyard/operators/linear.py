@@ -104,6 +104,7 @@ class LinearFit:
     rss: float
     tss: float
     dropped: list[str] = field(default_factory=list)
+    scaled_coef: np.ndarray | None = None     # penalised fits: standardised scale
     cov_unscaled: np.ndarray | None = None   # (X'X)^-1 of centred kept features
     mean_x: np.ndarray | None = None
 
@@ -158,8 +159,10 @@ def ols(m: Moments, features: Sequence[str], target: str) -> LinearFit:
     intercept = mean[ti] - (mean[kx] @ coef if kx else 0.0)
     tss = c[ti, ti]
     rss = max(tss - (coef @ b if kx else 0.0), 0.0)
-    return LinearFit(kept, coef, float(intercept), m.n, float(rss), float(tss), dropped,
-                     np.linalg.inv(a) if kx else np.zeros((0, 0)), mean[kx])
+    if rss <= 1e-10 * tss:
+        rss = 0.0   # an exact fit; what remains is rounding
+    return LinearFit(kept, coef, float(intercept), m.n, float(rss), float(tss), dropped=dropped,
+                     cov_unscaled=np.linalg.inv(a) if kx else np.zeros((0, 0)), mean_x=mean[kx])
 
 
 def ols_summary(fit: LinearFit) -> list[tuple[str, float, float | None, float | None]]:
@@ -210,14 +213,16 @@ def ridge(m: Moments, features: Sequence[str], target: str, alpha: float) -> Lin
 
 
 def elastic_net(m: Moments, features: Sequence[str], target: str, alpha: float,
-                l1_ratio: float = 1.0, iters: int = 10_000, tol: float = 1e-12) -> LinearFit:
+                l1_ratio: float = 1.0, iters: int = 10_000, tol: float = 1e-10,
+                start: np.ndarray | None = None) -> LinearFit:
     """Minimises ``RSS/(2n) + alpha*l1_ratio*|w|_1 + alpha*(1-l1_ratio)/2*|w|^2``
     on standardised features by covariance coordinate descent (lasso when
     ``l1_ratio`` is 1)."""
-    return _penalised(m, features, target, alpha, l1_ratio, False, iters, tol)
+    return _penalised(m, features, target, alpha, l1_ratio, False, iters, tol, start)
 
 
-def _penalised(m, features, target, alpha, l1_ratio, ridge_form, iters=10_000, tol=1e-12):
+def _penalised(m, features, target, alpha, l1_ratio, ridge_form, iters=10_000, tol=1e-10,
+               start=None):
     fi = m.index(features)
     ti = m.names.index(target)
     c = m.centered()
@@ -226,32 +231,85 @@ def _penalised(m, features, target, alpha, l1_ratio, ridge_form, iters=10_000, t
     sxx = c[np.ix_(fi, fi)] / np.outer(sd_safe, sd_safe)
     sxy = c[fi, ti] / sd_safe
     k = len(fi)
-    if ridge_form:
+    if ridge_form or alpha == 0:
+        # Ridge, or an unpenalised fit, has a closed form.
         w = np.linalg.solve(sxx + alpha * np.eye(k), sxy) if k else np.zeros(0)
     else:
         a = sxx / m.n
         b = sxy / m.n
         l1 = alpha * l1_ratio
         l2 = alpha * (1 - l1_ratio)
-        w = np.zeros(k)
-        for _ in range(iters):
-            delta = 0.0
-            for j in range(k):
-                if a[j, j] <= 0:
-                    continue
-                rho = b[j] - a[j] @ w + a[j, j] * w[j]
-                new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (a[j, j] + l2)
-                delta = max(delta, abs(new - w[j]))
-                w[j] = new
-            if delta < tol:
-                break
+        w = _lasso_active_set(a, b, l1, l2)
+        if w is None:   # fall back to coordinate descent
+            w = np.zeros(k) if start is None else np.array(start, dtype=float)
+            scale_b = max(np.abs(b).max(), 1e-300) if k else 1.0
+            for _ in range(iters):
+                delta = 0.0
+                for j in range(k):
+                    if a[j, j] <= 0:
+                        continue
+                    rho = b[j] - a[j] @ w + a[j, j] * w[j]
+                    new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (a[j, j] + l2)
+                    delta = max(delta, abs(new - w[j]))
+                    w[j] = new
+                if delta < tol * scale_b:
+                    break
     w = np.where(sd > 0, w, 0.0)
     coef = w / sd_safe
     mean = m.mean
     intercept = mean[ti] - mean[fi] @ coef
     tss = c[ti, ti]
     rss = float(c[ti, ti] - 2 * coef @ c[fi, ti] + coef @ c[np.ix_(fi, fi)] @ coef)
-    return LinearFit(list(features), coef, float(intercept), m.n, max(rss, 0.0), float(tss))
+    return LinearFit(list(features), coef, float(intercept), m.n, max(rss, 0.0), float(tss),
+                     scaled_coef=w)
+
+
+def _lasso_active_set(a: np.ndarray, b: np.ndarray, l1: float, l2: float,
+                      max_iter: int = 1000) -> np.ndarray | None:
+    """Exact minimiser of ``w'aw/2 - b'w + l1|w|_1 + l2|w|^2/2`` for a small
+    positive semi-definite ``a`` by an active-set method: solve on the
+    active set with fixed signs, step back to the first sign change when a
+    coefficient crosses zero, and add the inactive coordinate that violates
+    the optimality condition most.  Returns None if it does not settle."""
+    k = len(b)
+    w = np.zeros(k)
+    active: list[int] = []
+    signs = np.zeros(k)
+    tol = 1e-12 * max(1.0, float(np.abs(b).max()) if k else 1.0)
+    for _ in range(max_iter):
+        if active:
+            idx = np.array(active)
+            sub = a[np.ix_(idx, idx)] + l2 * np.eye(len(idx))
+            try:
+                target = np.linalg.solve(sub, b[idx] - l1 * signs[idx])
+            except np.linalg.LinAlgError:
+                return None
+            cur = w[idx]
+            wrong = target * signs[idx] <= 0
+            if wrong.any():
+                d = target - cur
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    t = np.where(wrong & (d != 0), -cur / d, np.inf)
+                t = np.clip(t, 0.0, 1.0)
+                step = float(t.min())
+                w[idx] = cur + step * d
+                drop = [active[i] for i in range(len(idx)) if wrong[i] and t[i] <= step + 1e-15]
+                for j in drop:
+                    w[j] = 0.0
+                    signs[j] = 0.0
+                    active.remove(j)
+                continue
+            w[idx] = target
+        g = b - a @ w - l2 * w
+        best, best_j = l1 + tol, -1
+        for j in range(k):
+            if j not in active and abs(g[j]) > best and a[j, j] > 0:
+                best, best_j = abs(g[j]), j
+        if best_j < 0:
+            return w
+        active.append(best_j)
+        signs[best_j] = np.sign(g[best_j])
+    return None
 
 
 def sse_from_moments(m: Moments, fit: LinearFit, target: str) -> float:
