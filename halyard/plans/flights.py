@@ -330,3 +330,19 @@ def stacked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     b = f.select(F.lit("dep_plus_taxi").alias("source"), *keep,
                  (F.col("DepDelay") + F.col("TaxiOut")).alias("predicted"))
     return a.unionByName(b)
+
+
+def scores_csv_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Stack the two simple predictors' scores with a source tag, write them
+    as headed CSV files (the folder is replaced on rerun) and return the
+    exported rows read back with their schema."""
+    import hashlib
+
+    from halyard.session import scratch_path
+    from halyard.sources.files import write_csv
+    df = stacked_scores(spark, data_dir)
+    if out_path is None:
+        tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+        out_path = scratch_path(spark, f"scores_csv_{tag}")
+    write_csv(df, out_path)
+    return spark.read.schema(df.schema).option("header", True).csv(out_path)
