@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halyard.operators.similarity import sparse_overlap
 from halyard.operators.text import top_k
 
 
@@ -62,14 +63,12 @@ def recommend_popular(pairs: DataFrame, users: DataFrame, k: int = 10) -> DataFr
 
 def item_similarity(pairs: DataFrame) -> DataFrame:
     """Jaccard similarity of items' user sets for every ordered pair of
-    items sharing a user: ``shared / (|A| + |B| - shared)``.  The self-join
-    on user feeds partial aggregation per pair directly; heavy users'
-    partitions are split by adaptive skew-join handling."""
+    items sharing a user: ``shared / (|A| + |B| - shared)``.  Shared users
+    are counted block by block (``operators.similarity``), so a heavy
+    listener's songs never meet in one group."""
     sizes = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
-    a = pairs.select("user_id", F.col("item").alias("item_a"))
-    b = pairs.select("user_id", F.col("item").alias("item_b"))
-    shared = a.join(b, "user_id").filter(F.col("item_a") != F.col("item_b")) \
-              .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("shared"))
+    shared = sparse_overlap(pairs, "item", "user_id").select(
+        F.col("a").alias("item_a"), F.col("b").alias("item_b"), "shared")
     na = sizes.select(F.col("item").alias("item_a"), F.col("_n").alias("_na"))
     nb = sizes.select(F.col("item").alias("item_b"), F.col("_n").alias("_nb"))
     return shared.join(na, "item_a").join(nb, "item_b").select(

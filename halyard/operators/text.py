@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halyard.operators.similarity import sparse_overlap
+
 
 def normalize_text(text: Column) -> Column:
     """Lower-case; delete every character that is not a letter or white
@@ -73,16 +75,15 @@ def tf_idf(counts: DataFrame, id_col: str) -> DataFrame:
 
 def cosine_pairs(weights: DataFrame, id_col: str, pairs: DataFrame | None = None) -> DataFrame:
     """Dot products and norms of weight vectors.  With ``pairs`` (columns
-    ``a``, ``b``) only those pairs; otherwise every pair sharing a term of
-    non-zero weight, through an inverted-index join (partial sums are
-    combined per pair).  Returns ``a, b, dot`` plus ``norm_a, norm_b``."""
+    ``a``, ``b``) only those pairs; otherwise every ordered pair sharing a
+    term of non-zero weight, computed block by block (see
+    ``operators.similarity``).  Returns ``(a, b, dot)`` and ``(d, norm)``."""
     w = weights.filter(F.col("tfidf") != 0).select(F.col(id_col).alias("d"), "word", "tfidf")
     norms = weights.groupBy(F.col(id_col).alias("d")).agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("norm"))
+    if pairs is None:
+        return sparse_overlap(w, "d", "word", "tfidf").select("a", "b", "dot"), norms
     left = w.select(F.col("d").alias("a"), "word", F.col("tfidf").alias("wa"))
     right = w.select(F.col("d").alias("b"), "word", F.col("tfidf").alias("wb"))
-    if pairs is not None:
-        j = pairs.join(left, "a").join(right, ["b", "word"])
-    else:
-        j = left.join(right, "word").filter(F.col("a") != F.col("b"))
+    j = pairs.join(left, "a").join(right, ["b", "word"])
     dots = j.groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot"))
     return dots, norms

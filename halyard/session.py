@@ -22,13 +22,17 @@ DEFAULT_CONF = {
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app_name: str = "halyard") -> SparkSession:
-    """A local session with the library's settings (tests, scripts)."""
+                  app_name: str = "halyard", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the library's settings (tests, scripts).
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``; Spark accepts that
+    setting only when the session is built."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = (builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -37,16 +41,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    On a cluster this must be set to shared storage by the deployment.  Only
-    when it is unset (a local run) does this create a private scratch folder
-    and register it, so that ``DataFrame.checkpoint`` works."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="halyard-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
-
+    On a cluster the deployment must point this at shared storage; a
+    missing setting there is an error, because a machine-local folder would
+    not survive the loss of an executor.  Only a local-mode session without
+    the setting gets a private scratch folder of its own."""
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not base:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            base = tempfile.mkdtemp(prefix="halyard-ckpt-")
+        sc.setCheckpointDir(base)
+    # Spark checkpoints into a per-application subfolder; scratch tables
+    # live beside it so that later runs find them.
+    return base or os.path.dirname(sc.getCheckpointDir())
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables."""

@@ -13,9 +13,8 @@ from halyard.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores="*", shuffle_partitions=8, app_name="halyard-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="halyard-test-ckpt-"))
+    s = local_session(cores="*", shuffle_partitions=8, app_name="halyard-tests",
+                      checkpoint_dir=tempfile.mkdtemp(prefix="halyard-test-ckpt-"))
     yield s
     s.stop()
 
