@@ -18,13 +18,19 @@ def test_job_matches_sql(spark, sf001, name):
     assert_matches(JOBS[name](spark, sf001), load(name), sf001)
 
 
-def test_what_if_larger_living_area_never_lowers_price(spark, sf001):
-    got = {r["id"]: r["predicted_price"] for r in houses.house_what_if_scoring(spark, sf001).collect()}
-    assert set(got) == {"what-if-1", "what-if-2", "what-if-3"}
+def test_scoring_unseen_zipcode_and_monotone_living_area(spark, sf001):
+    # Invented houses, made up for the test.
+    recs = spark.createDataFrame(
+        [("a", 3.0, 2.0, 1800.0, 5000.0, 1.0, "98103"), ("b", 3.0, 2.0, 2600.0, 5000.0, 1.0, "98103"),
+         ("c", 4.0, 2.5, 2200.0, 7000.0, 2.0, "00000"), ("d", None, 2.0, 1500.0, 4000.0, 1.0, "98103")],
+        "id string, bedrooms double, bathrooms double, sqft_living double, sqft_lot double, "
+        "floors double, zipcode string")
+    got = {r["id"]: r["predicted_price"] for r in houses.house_what_if_scoring(spark, sf001, recs).collect()}
+    assert set(got) == {"a", "b", "c", "d"}
+    assert got["c"] is not None and got["d"] is None
     model = houses.fit_six(houses.houses(spark, sf001))
     slope = model["coef"][houses.SIX.index("sqft_living")]
-    if slope > 0:
-        assert got["what-if-2"] >= got["what-if-1"]
+    assert (got["b"] >= got["a"]) == (slope >= 0)
 
 
 def test_regressions_cover_split(spark, sf001):
