@@ -192,7 +192,8 @@ def information_criteria(fit: LinearFit) -> tuple[float, float]:
     """AIC and BIC of a Gaussian linear model: ``n ln(2 pi RSS/n) + n + c(p+1)``
     with c = 2 or ln n, where p counts the intercept."""
     n = fit.n
-    base = n * np.log(2 * np.pi * fit.rss / n) + n
+    with np.errstate(divide="ignore"):   # an exact fit has AIC and BIC of -inf
+        base = n * np.log(2 * np.pi * fit.rss / n) + n
     return float(base + 2 * (fit.p + 1)), float(base + np.log(n) * (fit.p + 1))
 
 

@@ -107,20 +107,19 @@ def describe(df: DataFrame, cols: Sequence[str], table_name: str | None = None)
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sample Pearson r for every ordered pair of distinct columns over rows
     where both are non-null (pairwise complete), null when n < 2 or a side is
-    constant.  All pairs are computed in one aggregation pass."""
-    aggs = []
+    constant.  Each row is unpivoted into one entry per column pair and the
+    entries are aggregated per pair: one scan, a small generated aggregate,
+    and a partial aggregation that sends one row per pair and partition."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    for i, (a, b) in enumerate(pairs):
-        both = qcol(a).isNotNull() & qcol(b).isNotNull()
-        aggs.append(F.count_if(both).alias(f"n{i}"))
-        aggs.append(safe_corr(a, b).alias(f"r{i}"))
-    wide = df.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        for x, y in ((a, b), (b, a)):
-            entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                                    F.col(f"n{i}").alias("n"), F.col(f"r{i}").alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), qcol(a).cast("double").alias("vx"),
+                 qcol(b).cast("double").alias("vy")) for a, b in pairs]))
+    long = df.select(entries.alias("e")).select("e.*")
+    both = F.col("vx").isNotNull() & F.col("vy").isNotNull()
+    per_pair = long.groupBy("x", "y").agg(F.count_if(both).alias("n"), safe_corr("vx", "vy").alias("r"))
+    return per_pair.select(F.explode(F.array(
+        F.struct("x", "y", "n", "r"),
+        F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "n", "r"))).alias("e")).select("e.*")
 
 
 def equal_width_bin(v: Column, lo: Column, hi: Column, bins: int) -> Column:

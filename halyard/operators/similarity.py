@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 KEY_SLICE = 2048
 
 
-def _block_product(pdf: pd.DataFrame, key_slice: int = KEY_SLICE, mirror: bool = False) -> pd.DataFrame:
+def _block_product(pdf: pd.DataFrame, key_slice: int = KEY_SLICE, mirror: bool = False,
+                   weighted: bool = True) -> pd.DataFrame:
     """Dot products and shared-key counts between the left and right rows of
     one (block, block, chunk) group; only pairs sharing a key are returned,
     and an id is never paired with itself.  ``mirror`` (a group of two
-    different blocks) adds each pair the other way round as well."""
+    different blocks) adds each pair the other way round as well; without
+    ``weighted`` every value is 1 and the dot product is the shared count."""
     empty = pd.DataFrame({"a": pd.Series(dtype=object), "b": pd.Series(dtype=object),
                           "dot": pd.Series(dtype="float64"), "shared": pd.Series(dtype="int64")})
     left, right = pdf[pdf["_side"] == 0], pdf[pdf["_side"] == 1]
@@ -54,16 +56,19 @@ def _block_product(pdf: pd.DataFrame, key_slice: int = KEY_SLICE, mirror: bool =
         width = min(key_slice, len(keys) - start)
         ls = (lk >= start) & (lk < start + width)
         rs = (rk >= start) & (rk < start + width)
-        a = np.zeros((len(lid), width))
-        b = np.zeros((len(rid), width))
-        np.add.at(a, (li[ls], lk[ls] - start), lv[ls])
-        np.add.at(b, (ri[rs], rk[rs] - start), rv[rs])
         ia = np.zeros((len(lid), width))
         ib = np.zeros((len(rid), width))
         ia[li[ls], lk[ls] - start] = 1.0
         ib[ri[rs], rk[rs] - start] = 1.0
-        dot += a @ b.T
         shared += ia @ ib.T
+        if weighted:
+            a = np.zeros((len(lid), width))
+            b = np.zeros((len(rid), width))
+            np.add.at(a, (li[ls], lk[ls] - start), lv[ls])
+            np.add.at(b, (ri[rs], rk[rs] - start), rv[rs])
+            dot += a @ b.T
+    if not weighted:
+        dot = shared
     mask = shared > 0
     mask &= lid[:, None] != rid[None, :]
     ai, bi = np.nonzero(mask)
@@ -110,8 +115,9 @@ def sparse_overlap(vectors: DataFrame, id_col: str, key_col: str, value_col: str
     right = e.select(*cols, F.lit(1).alias("_side"),
                      F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bi"), F.col("_blk").alias("_bj"))
     routed = left.unionByName(right)
+    weighted = value_col is not None
     both = routed.groupBy("_bi", "_bj", "_chunk").applyInPandas(
-        lambda key, pdf: _block_product(pdf, key_slice, mirror=key[0] != key[1]),
+        lambda key, pdf: _block_product(pdf, key_slice, mirror=key[0] != key[1], weighted=weighted),
         schema="a string, b string, dot double, shared long")
     if chunks == 1:
         return both

@@ -23,7 +23,7 @@ from halyard.operators.linear import (
 )
 from halyard.operators.sampling import nested_sizes, row_key, split_exact, uniform
 from halyard.plans.flights import flights, operated
-from halyard.session import scratch_path
+from halyard.session import checkpoint_dir, scratch_path
 
 CAUSES = ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
 
@@ -260,6 +260,10 @@ def arrival_delay_holdout_model(spark: SparkSession, data_dir: str, seed: int =
     f = _complete(f, ["ArrDelay", "DepDelay", "Distance", "Month", "DayOfWeek", "UniqueCarrier", "dep_hour"])
     sizes = nested_sizes(("holdout", 0.2), [("train", 0.5), ("validation", 0.3)], "test")
     f = split_exact(f, sizes, seed=f"{seed}:holdout", part_col="split")
+    # The split feeds six passes (levels, scaling, moments, scoring); write
+    # it once to the checkpoint folder instead of recomputing its ranking.
+    checkpoint_dir(spark)
+    f = f.checkpoint()
     train = f.filter(F.col("split") == "train")
     lv = train.agg(F.sort_array(F.collect_set("UniqueCarrier")).alias("c"),
                    F.sort_array(F.collect_set("Month")).alias("m")).first()
