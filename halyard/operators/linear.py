@@ -63,6 +63,30 @@ def column_means(df: DataFrame, cols: Mapping[str, Column]) -> np.ndarray:
                      for i in range(len(cols))], dtype=float)
 
 
+# Above this many columns the cross-products are summed by NumPy inside the
+# tasks: one aggregate expression per product would make a generated method
+# too large to compile, and Spark would fall back to interpreting it.
+JVM_MOMENT_COLUMNS = 12
+
+
+def _partial_moments(batches, k: int):
+    """Per task: count, sums and upper-triangle cross-products of the
+    shifted columns ``_z0 .. _z{k-1}`` per group ``_g``, as (group, position,
+    value) rows; the positions are those of ``_moment_layout``."""
+    import pandas as pd
+    acc: dict = {}
+    upper = np.triu_indices(k)
+    for pdf in batches:
+        for g, part in pdf.groupby("_g", dropna=False, sort=False):
+            # A null adds nothing to a sum, as in the aggregate path.
+            x = np.nan_to_num(part[[f"_z{i}" for i in range(k)]].to_numpy(dtype="float64"), nan=0.0)
+            vec = np.concatenate([[len(x)], x.sum(axis=0), (x.T @ x)[upper]])
+            key = None if (isinstance(g, float) and np.isnan(g)) else g
+            acc[key] = acc[key] + vec if key in acc else vec
+    for g, vec in acc.items():
+        yield pd.DataFrame({"_g": [g] * len(vec), "_pos": np.arange(len(vec)), "_v": vec})
+
+
 def moments(df: DataFrame, cols: Mapping[str, Column], by: Column | None = None,
             shift: np.ndarray | None = None) -> dict[object, Moments] | Moments:
     """Moments of the named column expressions over ``df`` (rows are expected
@@ -72,12 +96,15 @@ def moments(df: DataFrame, cols: Mapping[str, Column], by: Column | None = None,
     if shift is None:
         shift = column_means(df, exprs)
     z = [(e - F.lit(float(s))) for e, s in zip(exprs.values(), shift)]
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(z[i]).alias(f"s{i}") for i in range(len(z))]
-    aggs += [F.sum(z[i] * z[j]).alias(f"p{i}_{j}") for i in range(len(z)) for j in range(i, len(z))]
-    grouped = df.groupBy(by.alias("_g")) if by is not None else df.groupBy()
-    rows = grouped.agg(*aggs).collect()
     k = len(z)
+    if k > JVM_MOMENT_COLUMNS:
+        rows = _numpy_moment_rows(df, z, by)
+    else:
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        aggs += [F.sum(z[i]).alias(f"s{i}") for i in range(k)]
+        aggs += [F.sum(z[i] * z[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+        grouped = df.groupBy(by.alias("_g")) if by is not None else df.groupBy()
+        rows = [r.asDict() for r in grouped.agg(*aggs).collect()]
     out = {}
     for r in rows:
         s1 = np.array([r[f"s{i}"] or 0.0 for i in range(k)])
@@ -93,6 +120,24 @@ def moments(df: DataFrame, cols: Mapping[str, Column], by: Column | None = None,
     return out
 
 
+def _numpy_moment_rows(df: DataFrame, z: list[Column], by: Column | None) -> list[dict]:
+    """The aggregate rows of ``moments`` (``_g``, ``_n``, ``s{i}``,
+    ``p{i}_{j}``) from per-task NumPy partials summed by Spark per position:
+    the shuffle carries one small vector per group and task."""
+    k = len(z)
+    g = by.alias("_g") if by is not None else F.lit(None).cast("string").alias("_g")
+    data = df.select(g, *[c.alias(f"_z{i}") for i, c in enumerate(z)])
+    g_type = data.schema["_g"].dataType.simpleString()
+    parts = data.mapInPandas(lambda it: _partial_moments(it, k),
+                             schema=f"_g {g_type}, _pos int, _v double")
+    totals = parts.groupBy("_g", "_pos").agg(F.sum("_v").alias("_v")).collect()
+    names = ["_n", *[f"s{i}" for i in range(k)], *[f"p{i}_{j}" for i in range(k) for j in range(i, k)]]
+    rows: dict = {}
+    for r in totals:
+        rows.setdefault(r["_g"], {"_g": r["_g"]})[names[r["_pos"]]] = r["_v"]
+    return list(rows.values())
+
+
 @dataclass
 class LinearFit:
     """A fitted linear model on raw (unscaled) features."""

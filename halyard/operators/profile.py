@@ -112,11 +112,15 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     and a partial aggregation that sends one row per pair and partition."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     entries = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), qcol(a).cast("double").alias("vx"),
-                 qcol(b).cast("double").alias("vy")) for a, b in pairs]))
+        F.struct(F.lit(i).alias("p"), qcol(a).cast("double").alias("vx"), qcol(b).cast("double").alias("vy"))
+        for i, (a, b) in enumerate(pairs)]))
     long = df.select(entries.alias("e")).select("e.*")
     both = F.col("vx").isNotNull() & F.col("vy").isNotNull()
-    per_pair = long.groupBy("x", "y").agg(F.count_if(both).alias("n"), safe_corr("vx", "vy").alias("r"))
+    # Grouping on the pair's number keeps the hash key a small integer.
+    per_pair = long.groupBy("p").agg(F.count_if(both).alias("n"), safe_corr("vx", "vy").alias("r"))
+    xs, ys = F.array(*[F.lit(a) for a, _ in pairs]), F.array(*[F.lit(b) for _, b in pairs])
+    per_pair = per_pair.select(F.element_at(xs, F.col("p") + 1).alias("x"),
+                               F.element_at(ys, F.col("p") + 1).alias("y"), "n", "r")
     return per_pair.select(F.explode(F.array(
         F.struct("x", "y", "n", "r"),
         F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "n", "r"))).alias("e")).select("e.*")

@@ -80,3 +80,22 @@ def test_cell_regression_one_factor_is_between_share():
     n, p, r2, adj = cell_regression(cells, 1)
     assert (n, p) == (4, 1)
     assert np.isclose(r2, 4.0 / 5.0)
+
+
+def test_numpy_moments_equal_aggregate_moments(spark, monkeypatch):
+    from halyard.operators import linear
+    rng = np.random.default_rng(11)
+    rows = [(int(g), *map(float, rng.normal(size=4))) for g in rng.integers(0, 3, size=300)]
+    rows.append((None, 1.0, 2.0, None, 4.0))   # a null group and a null value
+    df = spark.createDataFrame(rows, "g int, a double, b double, c double, d double")
+    cols = {c: F.col(c) for c in "abcd"}
+    want = moments(df, cols, by=F.col("g"))
+    monkeypatch.setattr(linear, "JVM_MOMENT_COLUMNS", 0)
+    got = moments(df, cols, by=F.col("g"))
+    assert set(got) == set(want) == {0, 1, 2, None}
+    for g in want:
+        assert got[g].n == want[g].n
+        np.testing.assert_allclose(got[g].s1, want[g].s1, rtol=1e-9, atol=1e-9)
+        np.testing.assert_allclose(got[g].s2, want[g].s2, rtol=1e-9, atol=1e-9)
+    whole = moments(df, cols)
+    assert whole.n == 301
