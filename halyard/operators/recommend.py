@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halyard.operators.joins import checked_broadcast
 from halyard.operators.similarity import sparse_overlap
 from halyard.operators.text import top_k
 
@@ -71,7 +72,10 @@ def item_similarity(pairs: DataFrame) -> DataFrame:
         F.col("a").alias("item_a"), F.col("b").alias("item_b"), "shared")
     na = sizes.select(F.col("item").alias("item_a"), F.col("_n").alias("_na"))
     nb = sizes.select(F.col("item").alias("item_b"), F.col("_n").alias("_nb"))
-    return shared.join(na, "item_a").join(nb, "item_b").select(
+    # The pair table's size is unknown before it runs: never let the planner
+    # broadcast it; the per-item sizes are broadcast when the check allows.
+    shared = shared.hint("merge")
+    return shared.join(checked_broadcast(na), "item_a").join(checked_broadcast(nb), "item_b").select(
         "item_a", "item_b", "shared",
         (F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared"))).alias("similarity"))
 
@@ -82,7 +86,7 @@ def recommend_personal(pairs: DataFrame, sim: DataFrame, users: DataFrame, k: in
     a positive score are candidates."""
     hist = pairs.join(users.select("user_id").distinct(), "user_id", "left_semi")
     sizes = hist.groupBy("user_id").agg(F.count(F.lit(1)).alias("_h"))
-    s = hist.join(sim.select(F.col("item_a").alias("item"), "item_b", "similarity"), "item")
+    s = hist.join(sim.select(F.col("item_a").alias("item"), "item_b", "similarity").hint("merge"), "item")
     scores = s.groupBy("user_id", F.col("item_b").alias("item")).agg(F.sum("similarity").alias("_s"))
     scores = scores.join(hist, ["user_id", "item"], "left_anti").join(sizes, "user_id") \
                    .select("user_id", "item", (F.col("_s") / F.col("_h")).alias("score")) \
