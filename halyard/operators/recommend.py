@@ -88,7 +88,9 @@ def recommend_personal(pairs: DataFrame, sim: DataFrame, users: DataFrame, k: in
     sizes = hist.groupBy("user_id").agg(F.count(F.lit(1)).alias("_h"))
     s = hist.join(sim.select(F.col("item_a").alias("item"), "item_b", "similarity").hint("merge"), "item")
     scores = s.groupBy("user_id", F.col("item_b").alias("item")).agg(F.sum("similarity").alias("_s"))
-    scores = scores.join(hist, ["user_id", "item"], "left_anti").join(sizes, "user_id") \
+    # History sizes: one row per user, broadcast when the check allows, so
+    # the aggregated scores are not shuffled again to meet them.
+    scores = scores.join(hist, ["user_id", "item"], "left_anti").join(checked_broadcast(sizes), "user_id") \
                    .select("user_id", "item", (F.col("_s") / F.col("_h")).alias("score")) \
                    .filter(F.col("score") > 0)
     # Scores are sums of floating-point terms; ranking on 12 decimals keeps
