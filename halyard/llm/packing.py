@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halyard.llm.tables import read_table, saved, unused_name
+from halyard.llm.tables import ranked, read_table, saved, unused_name
 from halyard.llm.tokenizing import default_vocabulary, encoder, shared_ranks
 
 SEQUENCE = 2048
 END = 0  # id that closes every document
-ROW_BITS = 33  # of monotonically_increasing_id: below them the row, above them the partition
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> pd.DataFrame:
@@ -63,30 +62,24 @@ def packed(pieces: DataFrame, length_col: str = "length", capacity: int = SEQUEN
 
     New columns get other names, with underscores appended, where ``pieces``
     has theirs.  Every row is placed once, equal rows apart."""
-    sequence_col, offset_col, place = (unused_name(pieces, c) for c in ("sequence_id", "offset", "place"))
-    ranked = saved(pieces.repartitionByRange(F.desc(length_col), F.xxhash64(*[c for c, t in pieces.dtypes if "map" not in t]))
-                   .sortWithinPartitions(F.desc(length_col)).withColumn(place, F.monotonically_increasing_id()))
-    counts = {r[0]: r[1] for r in ranked.groupBy(length_col).count().collect()}
+    sequence_col, offset_col, rank_col = (unused_name(pieces, c) for c in ("sequence_id", "offset", "rank"))
+    counts = {r[0]: r[1] for r in pieces.groupBy(length_col).count().collect()}
     if any(length is None or not 0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must run from 1 to {capacity}")
-    rows = sorted((r[0], r[1]) for r in ranked.groupBy(F.shiftright(place, ROW_BITS)).count().collect())
-    before, total = {}, 0
-    for partition, n in rows:
-        before[partition], total = total, total + n
-    runs = pieces.sparkSession.sparkContext.broadcast((best_fit(counts, capacity), before))
+    runs = pieces.sparkSession.sparkContext.broadcast(best_fit(counts, capacity))
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, offsets = runs.value
+        table = runs.value
         starts = table["rank"].to_numpy()
         for batch in batches:
-            at = batch.pop(place).to_numpy()
-            rank = np.array([offsets[p] for p in at >> ROW_BITS], dtype=np.int64) + (at & ((1 << ROW_BITS) - 1))
+            rank = batch.pop(rank_col).to_numpy()
             run = table.iloc[np.searchsorted(starts, rank, side="right") - 1]
             yield batch.assign(**{sequence_col: run["sequence"].to_numpy() + rank - run["rank"].to_numpy(),
                                   offset_col: run["offset"].to_numpy()})
 
     schema = T.StructType([*pieces.schema.fields, T.StructField(sequence_col, T.LongType()), T.StructField(offset_col, T.LongType())])
-    return ranked.mapInPandas(placed, schema)
+    mixed = F.xxhash64(*[c for c, t in pieces.dtypes if "map" not in t])  # deals out pieces of one length
+    return ranked(pieces, F.desc(length_col), mixed, name=rank_col).mapInPandas(placed, schema)
 
 
 def _cut(batches: Iterator[pd.DataFrame], ranks: Broadcast, capacity: int) -> Iterator[pd.DataFrame]:
@@ -118,4 +111,4 @@ def pieces_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", v
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
-    return packed(pieces_of(read_table(spark, data_dir, "documents")))
+    return packed(saved(pieces_of(read_table(spark, data_dir, "documents"))))

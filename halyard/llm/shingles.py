@@ -15,7 +15,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 SPACE, NEWLINE = 32, 10
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _powers: dict[str, np.ndarray] = {}
 
