@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.llm import mixing, packing, secret_scan, similarity_join, toxicity
-from halyard.llm.tables import read_table, unused_name
+from halyard.llm.tables import read_table, saved, unused_name
 from halyard.session import scratch_path
 
 
@@ -44,7 +44,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing.packed(packing.pieces_of(docs))
+    return packing.packed(saved(packing.pieces_of(docs)))
 
 
 STAGES = [
