@@ -73,18 +73,21 @@ def _partial_moments(batches, k: int):
     """Per task: count, sums and upper-triangle cross-products of the
     shifted columns ``_z0 .. _z{k-1}`` per group ``_g``, as (group, position,
     value) rows; the positions are those of ``_moment_layout``."""
-    import pandas as pd
+    import pyarrow as pa
     acc: dict = {}
     upper = np.triu_indices(k)
-    for pdf in batches:
+    for batch in batches:
+        pdf, g_type = batch.to_pandas(), batch.schema.field("_g").type
         for g, part in pdf.groupby("_g", dropna=False, sort=False):
-            # A null adds nothing to a sum, as in the aggregate path.
-            x = np.nan_to_num(part[[f"_z{i}" for i in range(k)]].to_numpy(dtype="float64"), nan=0.0)
+            x = part[[f"_z{i}" for i in range(k)]].to_numpy(dtype="float64")
             vec = np.concatenate([[len(x)], x.sum(axis=0), (x.T @ x)[upper]])
             key = None if (isinstance(g, float) and np.isnan(g)) else g
             acc[key] = acc[key] + vec if key in acc else vec
     for g, vec in acc.items():
-        yield pd.DataFrame({"_g": [g] * len(vec), "_pos": np.arange(len(vec)), "_v": vec})
+        # Arrow arrays keep NaN apart from null; frames would not.
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([g] * len(vec), g_type), pa.array(np.arange(len(vec)), pa.int32()), pa.array(vec, pa.float64())],
+            ["_g", "_pos", "_v"])
 
 
 def moments(df: DataFrame, cols: Mapping[str, Column], by: Column | None = None,
@@ -126,9 +129,10 @@ def _numpy_moment_rows(df: DataFrame, z: list[Column], by: Column | None) -> lis
     the shuffle carries one small vector per group and task."""
     k = len(z)
     g = by.alias("_g") if by is not None else F.lit(None).cast("string").alias("_g")
-    data = df.select(g, *[c.alias(f"_z{i}") for i, c in enumerate(z)])
+    # A null adds nothing to a sum, as in the aggregate path; NaN and infinity count in both.
+    data = df.select(g, *[F.coalesce(c, F.lit(0.0)).alias(f"_z{i}") for i, c in enumerate(z)])
     g_type = data.schema["_g"].dataType.simpleString()
-    parts = data.mapInPandas(lambda it: _partial_moments(it, k),
+    parts = data.mapInArrow(lambda it: _partial_moments(it, k),
                              schema=f"_g {g_type}, _pos int, _v double")
     totals = parts.groupBy("_g", "_pos").agg(F.sum("_v").alias("_v")).collect()
     names = ["_n", *[f"s{i}" for i in range(k)], *[f"p{i}_{j}" for i in range(k) for j in range(i, k)]]

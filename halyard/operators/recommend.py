@@ -54,8 +54,8 @@ def recommend_popular(pairs: DataFrame, users: DataFrame, k: int = 10) -> DataFr
     their unseen top ``k`` among the ``h + k`` most popular items, so the
     candidates are those global ranks: linear in the user's history."""
     ranked = rank_by_value(popularity(pairs), "popularity", "item", rank_col="r")
-    hist = pairs.join(users.select("user_id").distinct(), "user_id", "left_semi") \
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("_h"))
+    hist = users.select("user_id").distinct().join(pairs, "user_id", "left") \
+                .groupBy("user_id").agg(F.count("item").alias("_h"))
     cand = hist.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"),
                                                        (F.col("_h") + k).cast("long"))).alias("r"))
     cand = cand.join(ranked, "r").join(pairs, ["user_id", "item"], "left_anti")

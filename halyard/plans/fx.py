@@ -69,10 +69,12 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_bar_cleaning(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean the raw bars and write them partitioned by symbol (a rerun
-    replaces each written symbol whole); returns the written table."""
+    replaces each written symbol whole); returns the written table.  Bars whose
+    time can't be parsed go to ``<out_path>_rejected``."""
     if out_path is None:
         tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
         out_path = scratch_path(spark, f"clean_bars_{tag}")
+    quarantined_bars(load_table(spark, data_dir, "fx_bars")).write.mode("overwrite").parquet(f"{out_path}_rejected")
     bars = clean_bars(spark, data_dir)
     write_partitioned(bars, out_path, ["symbol"])
     return spark.read.schema(bars.schema).parquet(out_path).select(*bars.columns)
@@ -445,8 +447,7 @@ def fx_close_kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INDICATOR_FEATURES = ["ema12", "macd", "trix", "atr14", "rsi14", "adx4", "bb_mid", "bb_up", "bb_dn",
-                      "dc_up", "dc_dn", "kc_mid", "kc_up", "kc_dn", "ichimoku_a", "cci4", "dpo4",
-                      "kst", "stoch_k", "stoch_d", "williams_r", "ao", "uo", "vi_plus4",
+                      "dc_up", "dc_dn", "kc_mid", "kc_up", "kc_dn", "ichimoku_a", "stoch_k", "stoch_d", "williams_r", "ao", "uo", "vi_plus4",
                       "vi_minus4", "mass", "tsi"]
 
 

@@ -41,12 +41,14 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("label", (F.col("rating") >= 4).cast("double"))
 
 
-def sentiment_pipeline() -> Pipeline:
-    """Lower-cased white-space tokens, word counts, logistic regression."""
+def sentiment_pipeline(rows: DataFrame) -> Pipeline:
+    """Lower-cased white-space tokens, counts of every word in ``rows``,
+    logistic regression."""
+    words = rows.select(F.explode(F.split(F.lower("review"), r"\s+"))).distinct().count()
     return Pipeline(stages=[
         RegexTokenizer(inputCol="review", outputCol="tokens", pattern=r"\s+", gaps=True,
                        toLowercase=True),
-        CountVectorizer(inputCol="tokens", outputCol="features"),
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max(words, 1)),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
 
@@ -64,7 +66,8 @@ def product_sentiment_model(spark: SparkSession, data_dir: str, seed: int = 0,
     rows = labelled(spark, data_dir)
     rows = rows.withColumn("split", F.when(uniform(row_key(rows, ["name", "review", "rating"]),
                                                    f"{seed}:sentiment") < 0.8, "train").otherwise("test"))
-    model = sentiment_pipeline().fit(rows.filter(F.col("split") == "train"))
+    train = rows.filter(F.col("split") == "train")
+    model = sentiment_pipeline(train).fit(train)
     model.write().overwrite().save(model_path or _model_path(spark, data_dir, "sentiment_model"))
     scored = model.transform(rows).select(
         "split", "label", vector_to_array("probability")[1].alias("p"))
@@ -79,7 +82,8 @@ def product_extreme_reviews(spark: SparkSession, data_dir: str, k: int = 2) -> D
     """The most-reviewed product's ``k`` most positive and ``k`` most negative
     reviews (three-star ones included) under a model trained on all
     labelled reviews."""
-    model: PipelineModel = sentiment_pipeline().fit(labelled(spark, data_dir))
+    known = labelled(spark, data_dir)
+    model: PipelineModel = sentiment_pipeline(known).fit(known)
     p = product_reviews(spark, data_dir)
     top = p.filter(F.col("name").isNotNull()).groupBy("name").count() \
            .orderBy(F.desc("count"), "name").limit(1).select("name")
