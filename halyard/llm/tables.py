@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from halyard.session import checkpoint_dir
 from halyard.sources.tables import table_path
 
-
 ROW_BITS = 33  # of monotonically_increasing_id
+BATCH_ROWS = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder, with the schema of its files."""
+    """One Parquet table of a data folder, with the schema of its files.  Texts are
+    long, so the session's Python workers get BATCH_ROWS rows at a time from now on."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(table_path(data_dir, name))
 
 

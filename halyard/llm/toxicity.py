@@ -52,7 +52,7 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     framed = np.zeros((n, letters.shape[1] + 2), dtype=np.int64)
     framed[:, 1:-1] = letters
     triples = (framed[:, :-2] * 961 + framed[:, 1:-1] * 31 + framed[:, 2:]) * 2654435761 % (1 << 32) >> 19
-    triples[np.arange(letters.shape[1]) >= sizes[:, None]] = -1
+    triples = np.where(np.arange(letters.shape[1]) < sizes[:, None], triples, -1).astype(np.int16)
     place = (letters.astype(np.int64) * (31 ** np.arange(letters.shape[1], dtype=np.int64) % 1000003)).sum(axis=1)
     return place * 2654435761 % (1 << 32) >> 18, triples
 
@@ -151,7 +151,7 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], epochs: int = EPOCHS,
     for w in words_of(texts):
         if len(w.starts):
             at, text = windows(w)
-            runs.append((*features(w), np.where(at >= 0, w.which[at], len(w.sample)), text + w.first_text))
+            runs.append((*features(w), np.where(at >= 0, w.which[at], len(w.sample)).astype(np.int32), text + w.first_text))
     if not runs or len(np.unique(toxic)) < 2:
         model["out"][:] = 0
         model["bias"][0] = 4.0 if len(toxic) and toxic.min() == 1 else -4.0
