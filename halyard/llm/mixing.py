@@ -52,25 +52,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     margin are within TOLERANCE of its targets, or MOST_ROUNDS are over (targets
     can contradict each other where cells are empty).  Values without a target
     get weight 0."""
-    cells = saved(cells.withColumn("weight", F.col("tokens").cast("double")))
-    targets = {margin: saved(target.withColumnsRenamed({"value": margin})) for margin, target in targets.items()}
+    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    for margin, target in targets.items():
+        cells = cells.join(target.select(F.col("value").alias(margin), F.col("share").alias(f"want_{margin}")), margin, "left")
+    cells = saved(cells.fillna(0.0, [f"want_{margin}" for margin in targets]))
+    whole = F.nullif(F.sum("weight").over(Window.partitionBy(F.lit(0))), F.lit(0.0))
     for _ in range(MOST_ROUNDS):
-        off = []
-        for margin, target in targets.items():
-            own, whole = Window.partitionBy(margin), Window.partitionBy(F.lit(0))
-            now = cells.groupBy(margin).agg(F.sum("weight").alias("now"))
-            now = now.withColumn("now", F.col("now") / F.sum("now").over(whole))
-            scale = now.join(target, margin, "left").select(
-                margin, F.coalesce(F.when(F.col("now") > 0, F.col("share") / F.col("now")), F.lit(0.0)).alias("scale"),
-                F.abs(F.coalesce("share", F.lit(0.0)) - F.col("now")).alias(f"off_{margin}"))
-            cells = cells.join(scale, margin).withColumn("weight", F.col("weight") * F.col("scale")).drop("scale")
-            off.append(f"off_{margin}")
-        cells = saved(cells)
-        error = cells.agg(F.max(F.greatest(*off, F.lit(0.0)))).first()[0]
-        cells = cells.drop(*off)
+        for margin in targets:
+            now, want = F.sum("weight").over(Window.partitionBy(margin)) / whole, F.col(f"want_{margin}")
+            cells = (cells.withColumn("now", now).withColumn(f"off_{margin}", F.abs(want - F.col("now")))
+                     .withColumn("weight", F.when(F.col("now") > 0, F.col("weight") * want / F.col("now")).otherwise(0.0)))
+        cells = saved(cells.drop("now"))
+        error = cells.agg(F.max(F.greatest(*[f"off_{margin}" for margin in targets], F.lit(0.0)))).first()[0]
         if error is None or error <= TOLERANCE:
             break
-    return cells
+    return cells.select(*MARGINS, "tokens", "weight")
 
 
 def calibrated(cells: DataFrame, keep: float = KEEP) -> DataFrame:
