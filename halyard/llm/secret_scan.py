@@ -124,9 +124,10 @@ def _group(result: Column) -> Column:
 
 def random_cuts(texts: DataFrame, text_col: str = "text", false_share: float = FALSE_SHARE) -> dict[str, float]:
     """From which p-value on strings count as random, by encoding and length,
-    learned from all candidate strings of the corpus."""
+    learned from all candidate strings of the corpus.  Each string counts once,
+    so that copied documents and shared passages have no more say than others."""
     found = texts.where(F.col(text_col).rlike(CANDIDATE)).select(
-        F.explode(F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(0))).alias("string"))
+        F.explode(F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(0))).alias("string")).distinct()
     result = found.select(tested(F.col("string")).alias("r"))
     counts = result.groupBy(_group(F.col("r")).alias("group"), F.least(F.floor(F.col("r.p") * BINS), F.lit(BINS - 1)).alias("bin")).count()
     own = Window.partitionBy("group")
