@@ -1,7 +1,7 @@
 """Secrets in texts: credential patterns, and strings that look random.
 
 Patterns find assignments to names such as ``password``, access keys and long
-hexadecimal strings.  Other long strings with a digit are put to three tests of
+hexadecimal strings.  Other long strings are put to three tests of
 randomness within the encoding that their characters suggest: whether all
 characters are equally frequent (chi-squared), whether values above and below
 the middle alternate as often as by chance (runs), and whether neighbours are
@@ -31,10 +31,13 @@ KINDS = {
 }
 RANDOM = "random"
 NAMES = [*KINDS, RANDOM]
-CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 ALPHABETS = {  # by encoding, narrowest first
     "hex": "0123456789abcdef",
+    "upper hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower alphanumeric": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "upper alphanumeric": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
     "alphanumeric": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 }
