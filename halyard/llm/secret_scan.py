@@ -10,13 +10,18 @@ unrelated (serial correlation).
 Truly random strings have evenly spread p-values, ordinary ones have small
 ones.  For strings of one encoding and similar length the spread of the upper
 half of the p-values tells how many are random, and so how many ordinary strings
-any cut would let through; the cut keeps their share below a set limit.
+any cut would let through; the cut keeps their share below a set limit.  Where
+strings are too few to tell, those with p-values from ``LEVEL`` on count as random,
+so that a secret is found however few others are like it.
 
 Everything is Spark SQL: texts never leave the JVM."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.llm.tables import read_table, unused_name
@@ -42,6 +47,7 @@ ALPHABETS = {  # by encoding, narrowest first
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 }
 BINS = 50
+LEVEL = 0.02  # loses one random string in fifty
 FALSE_SHARE = 0.05
 MASK = "[SECRET]"
 
@@ -125,6 +131,22 @@ def _group(result: Column) -> Column:
     return F.concat_ws(" ", result["encoding"], F.floor(F.log2(result["length"])).cast("string"))
 
 
+def _cut(counts: list[int], false_share: float) -> float:
+    """The least p-value from which on at most ``false_share`` of a group's strings
+    are ordinary, by its ``counts`` in equal bins of p-values.
+
+    The estimate may err by two standard errors.  From ``LEVEL`` on, a cut is only
+    refused if it lets through too many ordinary strings even so; a lower one must
+    be good enough even so."""
+    half = sum(counts[BINS // 2:])
+    for place in range(BINS // 2):
+        cut, above = place / BINS, sum(counts[place:])
+        ordinary, error = above - 2 * half * (1 - cut), 2 * math.sqrt(above * (1 - 2 * cut))
+        if ordinary + (error if cut < LEVEL else -error) <= false_share * above:
+            return cut
+    return 0.5
+
+
 def random_cuts(texts: DataFrame, text_col: str = "text", false_share: float = FALSE_SHARE) -> dict[str, float]:
     """From which p-value on strings count as random, by encoding and length,
     learned from all candidate strings of the corpus.  Each string counts once,
@@ -132,14 +154,11 @@ def random_cuts(texts: DataFrame, text_col: str = "text", false_share: float = F
     found = texts.where(F.col(text_col).rlike(CANDIDATE)).select(
         F.explode(F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(0))).alias("string")).distinct()
     result = found.select(tested(F.col("string")).alias("r"))
-    counts = result.groupBy(_group(F.col("r")).alias("group"), F.least(F.floor(F.col("r.p") * BINS), F.lit(BINS - 1)).alias("bin")).count()
-    own = Window.partitionBy("group")
-    above = F.sum("count").over(own.orderBy(F.desc("bin")))
-    half = F.sum(F.when(F.col("bin") >= BINS // 2, F.col("count")).otherwise(0)).over(own)
-    ordinary = above - 2 * half * (1 - F.col("bin") / BINS)
-    cuts = (counts.select("group", "bin", above.alias("above"), ordinary.alias("ordinary"))
-            .where(F.col("ordinary") <= false_share * F.col("above")).groupBy("group").agg(F.min("bin").alias("bin")))
-    return {r["group"]: r["bin"] / BINS for r in cuts.collect()}
+    bins = result.groupBy(_group(F.col("r")).alias("group"), F.least(F.floor(F.col("r.p") * BINS), F.lit(BINS - 1)).alias("bin")).count()
+    counts: dict[str, list[int]] = defaultdict(lambda: [0] * BINS)
+    for r in bins.collect():
+        counts[r["group"]][r["bin"]] = r["count"]
+    return {group: _cut(own, false_share) for group, own in counts.items()}
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets", cuts: dict[str, float] | None = None) -> DataFrame:
@@ -147,19 +166,18 @@ def with_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets",
     ``start``, ``kind`` and ``end``, as ``pattern_spans`` has them.  Strings that
     only look random are added where no pattern match overlaps them.
 
-    Null and empty texts have none.  The column gets another name, with
+    Strings of a group that ``cuts`` lacks are random from ``LEVEL`` on.  Null and
+    empty texts have no secrets.  The column gets another name, with
     underscores appended, if ``docs`` has one of that name."""
     cuts = random_cuts(docs, text_col) if cuts is None else cuts
     text, name = F.coalesce(F.col(text_col), F.lit("")), unused_name(docs, name)
     out = docs.withColumn(name, pattern_spans(text))
-    if not cuts:
-        return out
-    cut = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair])
+    cut = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]).cast("map<string,double>")
     kind = len(KINDS)
 
     def added(base: Column) -> Column:
         passed = lambda s: F.transform(F.array(tested(F.substring(text, s["start"] + 1, s["end"] - s["start"]))),
-                                       lambda r: F.coalesce(r["p"] >= F.try_element_at(cut, _group(r)), F.lit(False)))[0]
+                                       lambda r: r["p"] >= F.coalesce(F.try_element_at(cut, _group(r)), F.lit(LEVEL)))[0]
         free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         return F.filter(F.filter(_places(text, CANDIDATE, 0, 20, kind), free), passed)
 
