@@ -2,7 +2,8 @@
 
 Every run of ``gram`` characters is hashed, and of every ``window`` neighbouring
 hashes the smallest is chosen, the rightmost of equal ones.  Two texts that share
-``gram + window - 1`` characters in a row are certain to share a chosen hash."""
+``gram + window - 1`` characters in a row are certain to share a chosen hash: 40
+by default, so that half of a text of 80 characters is recognized."""
 
 from __future__ import annotations
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from halyard.llm.shingles import mix, powers
 from halyard.llm.tables import unused_name
 
-GRAM, WINDOW = 30, 100  # characters; hashes
+GRAM, WINDOW = 20, 21  # characters; hashes
 LOW = np.uint64(0xFFFFFFFF)
 
 
