@@ -239,6 +239,18 @@ class Counts:
         return F.when(count > 0, known).otherwise(math.log10(left) + spelled / math.log(10)) - math.log10(self.tokens + 1)
 
 
+def _frequent(words: DataFrame) -> pd.DataFrame:
+    """At most FREQUENT words: all from some count on, which counts in steps of an eighth of a power of 2 give."""
+    steps = words.withColumn("step", F.floor(8 * F.log2("n")))
+    least, total = math.inf, 0
+    for step, n in sorted(map(tuple, steps.groupBy("step").count().collect()), reverse=True):
+        total += n
+        if total > FREQUENT:
+            break
+        least = step
+    return steps.where(F.col("step") >= least).drop("step").toPandas()
+
+
 def _looked_up(batches: Iterator[pd.DataFrame], frequent: Broadcast) -> Iterator[pd.DataFrame]:
     """Sums over the frequent words of each text, and its other words."""
     place, values = frequent.value
@@ -276,7 +288,7 @@ def text_scores(docs: DataFrame, learn: Column, vocabulary: str, id_col: str = "
         "word", "n", (count > 0).cast("int").alias("known"), counts.base(count).alias("base"),
         counts.score(count, F.col("spelled") + math.log(1 - END_SHARE)).alias("score")))
 
-    top = values.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = _frequent(values.where(F.octet_length("word") <= FREQUENT_BYTES))
     table = np.vstack([top[["known", "base", "score"]].to_numpy(dtype=np.float64), np.zeros((1, 3))])
     frequent = docs.sparkSession.sparkContext.broadcast(({bytes(w): i for i, w in enumerate(top["word"])}, table))
     schema = T.StructType([rows.schema["id"], *T._parse_datatype_string(
