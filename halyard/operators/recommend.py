@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from halyard.operators.joins import checked_broadcast
 from halyard.operators.similarity import sparse_overlap
 from halyard.operators.text import top_k
+from halyard.session import checkpoint_dir
 
 
 def rank_by_value(df: DataFrame, value: str, tiebreak: str, descending: bool = True,
@@ -80,6 +81,32 @@ def item_similarity(pairs: DataFrame) -> DataFrame:
         (F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared"))).alias("similarity"))
 
 
+def top_pairs(pairs: DataFrame, k: int = 10, first: int = 100) -> DataFrame:
+    """The ``k`` pairs of items that most users have both: ``rank`` (from 1),
+    ``item_a`` < ``item_b`` and ``shared``; ties by ``item_a``, then ``item_b``.
+
+    A pair can't have more users than its less popular item.  The ``first`` most popular
+    items are paired, and the users of the k-th best pair tell how popular other items must
+    be to matter.  So the table of all pairs is never built, and the result is exact."""
+    checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.dropna().checkpoint()
+    sizes = popularity(pairs).checkpoint()
+    top: list = []
+    while True:
+        if len(top) == k:
+            least = top[-1]["shared"]
+        else:
+            least = sizes.orderBy(F.desc("popularity")).limit(first).agg(F.min("popularity")).first()[0] or 0
+            first *= 4
+        items = checked_broadcast(sizes.where(F.col("popularity") >= least).select("item"))
+        shared = sparse_overlap(pairs.join(items, "item", "left_semi"), "item", "user_id")
+        top = shared.where("a < b").orderBy(F.desc("shared"), "a", "b").limit(k).collect()
+        if len(top) == k and top[-1]["shared"] >= least or sizes.where(F.col("popularity") < least).isEmpty():
+            break
+    return pairs.sparkSession.createDataFrame([(i, r["a"], r["b"], r["shared"]) for i, r in enumerate(top, 1)],
+                                              "rank int, item_a string, item_b string, shared long")
+
+
 def recommend_personal(pairs: DataFrame, sim: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the ``k`` unseen items with the highest mean similarity
     to the user's history (sum over history / history size); only items with

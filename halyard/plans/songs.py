@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halyard.operators.recommend import (
     interactions, item_similarity, popularity, precision_recall, rank_by_value,
-    recommend_personal, recommend_popular,
+    recommend_personal, recommend_popular, top_pairs,
 )
 from halyard.operators.sampling import uniform
 from halyard.operators.text import top_k
@@ -66,6 +66,12 @@ def song_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         .select("song_a", "rank", "song_b", "similarity")
 
 
+def song_cooccurrence_top_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The song pairs that most users have both listened to."""
+    found = top_pairs(interactions(listens(spark, data_dir)), k)
+    return found.select("rank", F.col("item_a").alias("song_a"), F.col("item_b").alias("song_b"), F.col("shared").alias("listeners"))
+
+
 def song_personal_recommend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten unheard songs per user by mean similarity to the user's history."""
     pairs = interactions(listens(spark, data_dir))

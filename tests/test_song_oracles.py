@@ -1,7 +1,13 @@
 """Song recommendation jobs against their reference SQL."""
 
+import itertools
+import random
+from collections import Counter
+
 import pytest
 
+from halyard.operators.recommend import top_pairs
+
 from halyard.plans import songs
 from halyard.plans.reference_sql import load
 from tests.oracle import assert_matches
@@ -11,6 +17,7 @@ JOBS = {
     "song_popularity_recommend": songs.song_popularity_recommend,
     "song_item_similarity": songs.song_item_similarity,
     "song_similar_items": songs.song_similar_items,
+    "song_cooccurrence_top_pairs": songs.song_cooccurrence_top_pairs,
     "song_personal_recommend": songs.song_personal_recommend,
 }
 
@@ -32,3 +39,20 @@ def test_approx_listeners_within_bounds(spark, sf0001):
         assert g_rows == rows and approx <= rows
         ok += abs(approx - users) <= max(0.05 * users, 2)
     assert ok >= 0.95 * len(exact)
+
+
+def test_top_pairs_match_brute_force(spark):
+    """One listener has heard everything, and popular songs needn't share listeners."""
+    rng = random.Random(2)
+    heard = {u: {f"s{int(60 * rng.random() ** 3)}" for _ in range(rng.randrange(1, 9))} for u in range(300)}
+    heard[300] = {f"s{i}" for i in range(400)}
+    heard |= {1000 + u: {f"alone{u % 3}"} for u in range(600)}
+    pairs = spark.createDataFrame([(str(u), s) for u, songs in heard.items() for s in songs] + [("x", None)], "user_id string, item string")
+    counts = Counter(p for songs in heard.values() for p in itertools.combinations(sorted(songs), 2))
+    best = sorted(counts.items(), key=lambda c: (-c[1], c[0]))
+    for k, first in ((10, 3), (10, 1000), (60, 8)):
+        got = [tuple(r) for r in top_pairs(pairs, k, first).collect()]
+        assert got == [(i, *pair, n) for i, (pair, n) in enumerate(best[:k], 1)]
+    few = pairs.where("item in ('s1', 's2', 'alone1')")
+    assert [r.item_a for r in top_pairs(few).collect()] == ["s1"]
+    assert top_pairs(pairs.limit(0)).count() == 0
