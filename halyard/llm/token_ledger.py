@@ -2,7 +2,7 @@
 
 A ledger is a folder with two tables: ``changes`` holds, for each batch, the
 change of tokens and documents by source, language and tokenizer version, and
-``commits`` names the batches that are complete.  Totals are sums over committed
+``commits`` names the batches that are complete, with the attempt that wrote them.  Totals are sums over committed
 batches, so an insert adds, a delete subtracts, and a revision does both."""
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from halyard.llm.tokenizing import default_vocabulary, encoder, shared_ranks
 from halyard.session import scratch_path
 
 KEYS = ["source", "lang", "tokenizer"]
-CHANGES = "source string, lang string, tokenizer string, tokens long, documents long, batch string"
+CHANGES = "source string, lang string, tokenizer string, tokens long, documents long, attempt string"
 
 
 def token_counts(docs: DataFrame, vocabulary: str | None = None, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:
@@ -51,24 +51,27 @@ def signed_changes(inserted: DataFrame | None = None, deleted: DataFrame | None
 
 
 def commit(changes: DataFrame, ledger: str, batch: str) -> bool:
-    """Add a batch to the ledger, once: a batch that is committed already is
-    left alone, and one that a stopped job left half-written is replaced.
-    Returns whether it was added."""
+    """Add a batch to the ledger, once: a batch that is committed already is left
+    alone.  Every attempt writes under a name of its own, and the commit says which
+    one counts, so that nothing of a stopped attempt is ever read.  Returns
+    whether the batch was added."""
     spark = changes.sparkSession
     if _committed(spark, ledger).where(F.col("batch") == batch).count():
         return False
+    attempt = uuid.uuid4().hex
     sums = changes.groupBy(*KEYS).agg(F.sum("tokens").alias("tokens"), F.sum("documents").alias("documents"))
-    (sums.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(os.path.join(ledger, "changes")))
-    spark.range(1).select(F.lit(batch).alias("batch")).coalesce(1).write.mode("append").parquet(os.path.join(ledger, "commits"))
+    sums.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt").parquet(os.path.join(ledger, "changes"))
+    done = spark.range(1).select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"))
+    done.coalesce(1).write.mode("append").parquet(os.path.join(ledger, "commits"))
     return True
 
 
 def _committed(spark: SparkSession, ledger: str) -> DataFrame:
+    """The attempt that counts for each batch, the same one if two were committed at once."""
     # An append of no rows makes the folder, so that a new ledger can be read.
-    path = os.path.join(ledger, "commits")
-    spark.createDataFrame([], "batch string").write.mode("append").parquet(path)
-    return spark.read.schema("batch string").parquet(path).distinct()
+    path, schema = os.path.join(ledger, "commits"), "batch string, attempt string"
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path).groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:
@@ -76,7 +79,7 @@ def totals(spark: SparkSession, ledger: str) -> DataFrame:
     committed batches.  Null sources and languages are groups of their own;
     groups whose documents are all gone are left out."""
     changes = spark.read.schema(CHANGES).parquet(os.path.join(ledger, "changes"))
-    return (changes.join(_committed(spark, ledger), "batch", "left_semi").groupBy(*KEYS)
+    return (changes.join(_committed(spark, ledger), "attempt", "left_semi").groupBy(*KEYS)
             .agg(F.sum("tokens").alias("tokens"), F.sum("documents").alias("documents")).where("documents <> 0"))
 
 
