@@ -45,9 +45,10 @@ def reply_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``message_id`` (unique in its conversation),
     ``parent_id`` and ``score``.  A path's score is the sum of its messages' (null:
-    0); ties go to the smaller last message.  A message whose parent is null or
+    0); ties go to the smaller last message.  Rows with a null ``conv_id`` are one conversation.  A message whose parent is null or
     missing is a first one; messages on or below a circle of replies have no path."""
-    nodes = saved(messages.select("conv_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")))
+    # Inside a struct, a null id equals another.
+    nodes = saved(messages.select(F.struct("conv_id").alias("conv_id"), "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")))
     known = nodes.select("conv_id", F.col("message_id").alias("parent_id"))
     jumps = [saved(nodes.join(known, ["conv_id", "parent_id"]).select("conv_id", "message_id", F.col("parent_id").alias("above")))]
     most = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
@@ -65,7 +66,7 @@ def reply_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     sums = steps.join(nodes.select("conv_id", "message_id", "score"), ["conv_id", "message_id"]).groupBy("conv_id", "leaf").agg(F.sum("score").alias("score"))
     best = Window.partitionBy("conv_id").orderBy(F.desc("score"), "leaf")
     chosen = sums.withColumn("path", F.row_number().over(best)).where(F.col("path") <= paths).select("conv_id", "leaf", "path")
-    return steps.join(chosen, ["conv_id", "leaf"]).select("conv_id", "path", "message_id", "up")
+    return steps.join(chosen, ["conv_id", "leaf"]).select("conv_id.conv_id", "path", "message_id", "up")
 
 
 def formatted(messages: DataFrame, paths: int = 1) -> DataFrame:
@@ -75,6 +76,7 @@ def formatted(messages: DataFrame, paths: int = 1) -> DataFrame:
 
     A turn is its role and text between marks; marks inside them are escaped.
     Null roles and texts count as empty."""
+    messages = messages.withColumn("conv_id", F.struct("conv_id"))
     turns = reply_paths(messages, paths).join(messages.select("conv_id", "message_id", "role", "text"), ["conv_id", "message_id"])
     text = escaped(F.coalesce("text", F.lit("")))
     head = F.concat(F.lit(BEGIN), escaped(F.coalesce("role", F.lit(""))), F.lit(THEN))
@@ -86,7 +88,7 @@ def formatted(messages: DataFrame, paths: int = 1) -> DataFrame:
         "conv_id", "path", F.struct((-F.col("up")).alias("nth"), F.concat("head", "body", F.lit(END)).alias("turn"),
                                     "learned", "start", (F.col("start") + F.length("body")).alias("end")).alias("t"))
     whole = turns.groupBy("conv_id", "path").agg(F.array_sort(F.collect_list("t")).alias("turns"))
-    return whole.select("conv_id", "path", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"),
+    return whole.select("conv_id.conv_id", "path", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"),
                         F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: F.struct(t["start"], t["end"])).alias("loss"))
 
 
