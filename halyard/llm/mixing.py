@@ -9,16 +9,20 @@ Everything is Spark SQL; only the table of cells is ever joined or sent."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halyard.llm.tables import read_table, saved, unused_name
 from halyard.operators.joins import checked_broadcast
 
+log = logging.getLogger(__name__)
+
 MARGINS = ("source", "lang", "topic")
 NONE = "(none)"     # stands for a null source, language or topic
-FLATTEN = 0.7       # default targets: present shares to this power
-KEEP = 0.8          # share of all tokens that is kept, in expectation
+FLATTEN = 0.85      # default targets: present shares to this power
+KEEP = 0.8          # largest share of all tokens that is kept, in expectation
 TOLERANCE = 0.001   # largest error of a share
 MOST_ROUNDS = 50
 MOST_CELLS = 200_000
@@ -50,8 +54,8 @@ def flattened(cells: DataFrame, margin: str, power: float = FLATTEN) -> DataFram
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """``cells`` with a column ``weight``: tokens scaled until the shares of every
     margin are within TOLERANCE of its targets, or MOST_ROUNDS are over (targets
-    can contradict each other where cells are empty).  Values without a target
-    get weight 0."""
+    can contradict each other where cells are empty).  Column ``error`` has the largest
+    difference that is left.  Values without a target get weight 0."""
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     for margin, target in targets.items():
         cells = cells.join(target.select(F.col("value").alias(margin), F.col("share").alias(f"want_{margin}")), margin, "left")
@@ -66,26 +70,20 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         error = cells.agg(F.max(F.greatest(*[f"off_{margin}" for margin in targets], F.lit(0.0)))).first()[0]
         if error is None or error <= TOLERANCE:
             break
-    return cells.select(*MARGINS, "tokens", "weight")
+    return cells.select(*MARGINS, "tokens", "weight", F.lit(error).cast("double").alias("error"))
 
 
 def calibrated(cells: DataFrame, keep: float = KEEP) -> DataFrame:
-    """``cells`` with a column ``probability``, proportional to the scale of each
-    cell and at most 1, so that a share ``keep`` of all tokens is expected.
-
-    Cells that would pass 1 are kept whole, those of the largest scale first; the
-    rest of the tokens is shared out over the others."""
-    ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    down = Window.partitionBy(F.lit(0)).orderBy(F.desc("ratio"), *MARGINS)
-    before, rest = down.rowsBetween(Window.unboundedPreceding, -1), down.rowsBetween(0, Window.unboundedFollowing)
-    budget = F.sum("tokens").over(Window.partitionBy(F.lit(0))) * keep
-    factor = (budget - F.coalesce(F.sum("tokens").over(before), F.lit(0))) / F.sum("weight").over(rest)
-    ranked = cells.withColumn("ratio", ratio).withColumn("factor", factor)
-    # The first cell that doesn't pass 1 sets the factor of all after it.
-    first = F.min(F.when(F.col("factor") * F.col("ratio") <= 1, F.struct(-F.col("ratio"), *MARGINS, "factor"))).over(Window.partitionBy(F.lit(0)))
-    return (ranked.withColumn("factor", first["factor"])
-            .withColumn("probability", F.least(F.coalesce(F.col("factor") * F.col("ratio"), F.lit(1.0)), F.lit(1.0)))
-            .drop("ratio", "factor"))
+    """``cells`` with a column ``probability``, proportional to the scale of each cell.
+
+    A share ``keep`` of all tokens is expected, or less: the cell of the largest
+    scale can't be kept more than whole, and all others follow it, so that the
+    targets are met whatever the share."""
+    every = Window.partitionBy(F.lit(0))
+    scale = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
+    factor = F.least(keep * F.sum("tokens").over(every) / F.nullif(F.sum("weight").over(every), F.lit(0.0)),
+                     1 / F.nullif(F.max("scale").over(every), F.lit(0.0)))
+    return cells.withColumn("scale", scale).withColumn("probability", F.coalesce(F.col("scale") * factor, F.lit(0.0))).drop("scale")
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", topic: Column | None = None,
@@ -106,7 +104,11 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", topic
     docs = docs.withColumn(own, cell).withColumn(names["tokens"], token_weight(F.col(text_col)))
     cells = saved(docs.groupBy(*[F.col(own)[m].alias(m) for m in MARGINS]).agg(F.sum(names["tokens"]).alias("tokens")))
     targets = {m: flattened(cells, m) for m in MARGINS} | (targets or {})
-    chances = calibrated(rake(cells, targets), keep).select(F.struct(*MARGINS).alias(own), F.col("probability").alias(names["probability"]))
+    raked = saved(rake(cells, targets))
+    error = raked.agg(F.max("error")).first()[0] or 0.0
+    if error > TOLERANCE:
+        log.warning("a share is still %.4f off its target; targets may contradict each other", error)
+    chances = calibrated(raked, keep).select(F.struct(*MARGINS).alias(own), F.col("probability").alias(names["probability"]))
     place = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
     kept = docs.join(checked_broadcast(saved(chances), MOST_CELLS), own).where(place < F.col(names["probability"]))
     return kept.withColumn(names["topic"], F.col(own)["topic"]).drop(own)
