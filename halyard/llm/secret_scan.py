@@ -36,7 +36,10 @@ KINDS = {
 }
 RANDOM = "random"
 NAMES = [*KINDS, RANDOM]
-CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+# Strings that may be random: whole runs of characters, then what stands between equals
+# signs, then between slashes, as a key can follow a name or a path.
+CANDIDATES = ("[A-Za-z0-9+/_=-]{20,}", "[A-Za-z0-9+/_-]{20,}", "[A-Za-z0-9+_-]{20,}")
+JOINED = "[/=][A-Za-z0-9+_-]{20,}|[A-Za-z0-9+_-]{20,}[/=]|=[A-Za-z0-9+/_-]{20,}"
 ALPHABETS = {  # by encoding, narrowest first
     "hex": "0123456789abcdef",
     "upper hex": "0123456789ABCDEF",
@@ -151,8 +154,10 @@ def random_cuts(texts: DataFrame, text_col: str = "text", false_share: float = F
     """From which p-value on strings count as random, by encoding and length,
     learned from all candidate strings of the corpus.  Each string counts once,
     so that copied documents and shared passages have no more say than others."""
-    found = texts.where(F.col(text_col).rlike(CANDIDATE)).select(
-        F.explode(F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(0))).alias("string")).distinct()
+    text = F.col(text_col)
+    whole, *parts = (F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) for pattern in CANDIDATES)
+    strings = F.when(text.rlike(JOINED), F.concat(whole, *parts)).otherwise(whole)
+    found = texts.where(text.rlike(CANDIDATES[0])).select(F.explode(strings).alias("string")).distinct()
     result = found.select(tested(F.col("string")).alias("r"))
     bins = result.groupBy(_group(F.col("r")).alias("group"), F.least(F.floor(F.col("r.p") * BINS), F.lit(BINS - 1)).alias("bin")).count()
     counts: dict[str, list[int]] = defaultdict(lambda: [0] * BINS)
@@ -164,7 +169,8 @@ def random_cuts(texts: DataFrame, text_col: str = "text", false_share: float = F
 def with_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets", cuts: dict[str, float] | None = None) -> DataFrame:
     """``docs`` with an array of the secrets in the whole text: structs of
     ``start``, ``kind`` and ``end``, as ``pattern_spans`` has them.  Strings that
-    only look random are added where no pattern match overlaps them.
+    only look random are added where no pattern match overlaps them: whole ones first,
+    then their parts between equals signs and slashes.
 
     Strings of a group that ``cuts`` lacks are random from ``LEVEL`` on.  Null and
     empty texts have no secrets.  The column gets another name, with
@@ -175,13 +181,16 @@ def with_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets",
     cut = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]).cast("map<string,double>")
     kind = len(KINDS)
 
-    def added(base: Column) -> Column:
+    def added(base: Column, pattern: str) -> Column:
         passed = lambda s: F.transform(F.array(tested(F.substring(text, s["start"] + 1, s["end"] - s["start"]))),
                                        lambda r: r["p"] >= F.coalesce(F.try_element_at(cut, _group(r)), F.lit(LEVEL)))[0]
         free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return F.filter(F.filter(_places(text, CANDIDATE, 0, 20, kind), free), passed)
+        return F.filter(F.filter(_places(text, pattern, 0, 20, kind), free), passed)
 
-    return out.withColumn(name, F.when(text.rlike(CANDIDATE), F.array_sort(F.concat(F.col(name), added(F.col(name))))).otherwise(F.col(name)))
+    for pattern, likely in zip(CANDIDATES, (CANDIDATES[0], JOINED, JOINED)):
+        more = F.array_sort(F.concat(F.col(name), added(F.col(name), pattern)))
+        out = out.withColumn(name, F.when(text.rlike(likely), more).otherwise(F.col(name)))
+    return out
 
 
 def listed(spans: Column) -> Column:
