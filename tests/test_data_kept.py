@@ -4,7 +4,10 @@ users without history, and moments at every width."""
 from __future__ import annotations
 
 import math
+import os
+import shutil
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from halyard.operators.linear import moments
@@ -23,6 +26,19 @@ def test_half_written_months_are_redone(spark, sf0001, tmp_path):
     assert write_flight_table(table, path).count() == table.count()
 
 
+def test_changed_airports_reach_all_months(spark, sf0001, tmp_path):
+    path, airports = str(tmp_path / "flights"), pd.read_parquet(os.path.join(sf0001, "airports.parquet"))
+    folders = [tmp_path / "before", tmp_path / "after"]
+    for folder, cities in zip(folders, (airports["city"], "Newtown")):
+        folder.mkdir()
+        for table in ("flights", "planes"):
+            shutil.copyfile(os.path.join(sf0001, f"{table}.parquet"), folder / f"{table}.parquet")
+        airports.assign(city=cities).to_parquet(folder / "airports.parquet")
+    rows = flight_table_build(spark, str(folders[0]), path).count()
+    after = flight_table_build(spark, str(folders[1]), path)
+    assert after.count() == rows and after.filter("origin_country is not null and origin_city <> 'Newtown'").count() == 0
+
+
 def test_rejected_rows_are_written(spark, sf0001, tmp_path):
     path = str(tmp_path / "flights")
     flight_table_build(spark, sf0001, path)
