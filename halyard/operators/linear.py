@@ -15,7 +15,7 @@ so fold totals can be subtracted to get training moments."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -246,6 +246,29 @@ def information_criteria(fit: LinearFit) -> tuple[float, float]:
     return float(base + 2 * (fit.p + 1)), float(base + np.log(n) * (fit.p + 1))
 
 
+def backward_aic(m: Moments, features: Sequence[str], target: str) -> list[tuple[int, str | None, float, int]]:
+    """Leave out one feature after the other, always that which lowers AIC most (the
+    first of equal ones), while any does.  Returns step, feature left out, AIC
+    and number of features left, from the full model on.
+
+    One fit tells what each removal would cost: the squared coefficient over its
+    place in the inverse.  Only where features are aliased is every removal fitted."""
+    left, trace, removed = list(features), [], None
+    while True:
+        fit = ols(m, left, target)
+        aic = information_criteria(fit)[0]
+        trace.append((len(trace), removed, aic, len(left)))
+        if fit.dropped:
+            after = {f: information_criteria(ols(m, [x for x in left if x != f], target))[0] for f in left}
+        else:
+            cost = fit.coef ** 2 / np.diag(fit.cov_unscaled)
+            after = {f: information_criteria(replace(fit, features=left[1:], rss=fit.rss + c))[0] for f, c in zip(left, cost)}
+        removed = min(after, key=after.__getitem__, default=None)
+        if removed is None or not after[removed] < aic - 1e-10 * abs(aic):  # beyond rounding
+            return trace
+        left.remove(removed)
+
+
 def standardized(m: Moments, features: Sequence[str], ddof: int = 1):
     """Means and deviations of features from moments (sample by default)."""
     fi = m.index(features)

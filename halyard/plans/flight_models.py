@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from halyard.functions.scalar import clock_hour, day_part, week_of_month
 from halyard.operators.evaluation import regression_report
 from halyard.operators.linear import (
-    Moments, cell_regression, elastic_net, information_criteria, moments, ols, ols_summary,
+    Moments, backward_aic, cell_regression, elastic_net, information_criteria, moments, ols, ols_summary,
     pca_from_moments, ridge, sse_from_moments,
 )
 from halyard.operators.sampling import nested_sizes, row_key, split_exact, uniform
@@ -119,32 +119,23 @@ def delay_information_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, out, "model string, n bigint, p int, rss double, aic double, bic double")
 
 
-STEP_CANDIDATES = ["DepDelay", "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay",
-                   "LateAircraftDelay", "Distance", "TaxiIn", "TaxiOut", "Month", "DayOfWeek"]
+STEP_NUMERIC = ["DepDelay", "Distance", "TaxiIn", "TaxiOut"]
+STEP_LEVELS = ["Month", "DayOfWeek", "UniqueCarrier", "dep_hour", "week_of_month", "arr_hour"]
 
 
 def arrival_delay_stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backward elimination of arrival-delay predictors by AIC with its trace;
-    every candidate model is solved from one shared moment matrix."""
-    f = _complete(operated(flights(spark, data_dir)), ["ArrDelay", *STEP_CANDIDATES])
-    m = moments(f, _num([*STEP_CANDIDATES, "ArrDelay"]))
-    terms = list(STEP_CANDIDATES)
-    aic = information_criteria(ols(m, terms, "ArrDelay"))[0]
-    trace = [(0, None, aic, len(terms))]
-    step = 0
-    while terms:
-        best = None
-        for t in terms:
-            rest = [x for x in terms if x != t]
-            a = information_criteria(ols(m, rest, "ArrDelay"))[0]
-            if best is None or a < best[1]:
-                best = (t, a)
-        if best[1] >= aic:
-            break
-        step += 1
-        terms.remove(best[0])
-        aic = best[1]
-        trace.append((step, best[0], aic, len(terms)))
+    """Backward elimination of arrival-delay predictors by AIC, with its trace.
+
+    Candidates are known measures of the flight and an indicator for each level but
+    the smallest of calendar, carrier and hours.  The delay causes are left out, as
+    they add up to the arrival delay.  All models come from one moment matrix."""
+    f = operated(flights(spark, data_dir)).withColumns({
+        "dep_hour": clock_hour("CRSDepTime"), "arr_hour": clock_hour("CRSArrTime"), "week_of_month": week_of_month("DayofMonth")})
+    f = _complete(f, ["ArrDelay", *STEP_NUMERIC, *STEP_LEVELS])
+    levels = f.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in STEP_LEVELS]).first()
+    cols = _num([*STEP_NUMERIC])
+    cols |= {f"{c}={level}": (F.col(c) == level).cast("double") for c in STEP_LEVELS for level in levels[c][1:]}
+    trace = backward_aic(moments(f, cols | _num(["ArrDelay"])), list(cols), "ArrDelay") if levels["Month"] else []
     return _rows(spark, trace, "step int, removed string, aic double, terms_left int")
 
 

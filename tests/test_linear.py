@@ -1,11 +1,12 @@
 """Moment-matrix least squares against NumPy on small data the test builds."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from halyard.operators.linear import (
-    _lasso_active_set, cell_regression, elastic_net, information_criteria, moments, ols, ridge,
+    _lasso_active_set, backward_aic, cell_regression, elastic_net, information_criteria, moments, ols, ridge,
     sse_from_moments,
 )
 
@@ -99,3 +100,32 @@ def test_numpy_moments_equal_aggregate_moments(spark, monkeypatch):
         np.testing.assert_allclose(got[g].s2, want[g].s2, rtol=1e-9, atol=1e-9)
     whole = moments(df, cols)
     assert whole.n == 301
+
+
+def test_backward_aic_matches_fits_from_the_rows(spark):
+    """Eleven predictors, some without effect; one repeats another in the second run."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 11))
+    y = x @ np.array([2, 0, 1, 0, 0.2, 0, 0.1, 0, 0, 0.05, 0]) + rng.normal(size=400)
+    for aliased in (False, True):
+        if aliased:
+            x[:, 7] = 3 * x[:, 2]
+        names = [f"x{i}" for i in range(11)]
+        df = spark.createDataFrame(pd.DataFrame(np.column_stack([x, y]), columns=[*names, "y"]))
+
+        def aic(left):
+            design = np.column_stack([np.ones(400), *[x[:, names.index(f)] for f in left]])
+            rss = ((y - design @ np.linalg.lstsq(design, y, rcond=None)[0]) ** 2).sum()
+            return 400 * np.log(2 * np.pi * rss / 400) + 400 + 2 * (np.linalg.matrix_rank(design) + 1)
+
+        left, want = list(names), [(0, None, aic(names), 11)]
+        while left:
+            after = {f: aic([g for g in left if g != f]) for f in left}
+            best = min(after, key=after.get)
+            if after[best] >= want[-1][2] - 1e-7:
+                break
+            left.remove(best)
+            want.append((len(want), best, after[best], len(left)))
+        got = backward_aic(moments(df, {c: F.col(c) for c in df.columns}), names, "y")
+        assert [g[:2] + g[3:] for g in got] == [w[:2] + w[3:] for w in want]
+        assert [g[2] for g in got] == pytest.approx([w[2] for w in want])
