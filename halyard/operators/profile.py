@@ -259,3 +259,18 @@ def smooth_trend(df: DataFrame, x: str, y: str, points: int = 40,
     return s.select("grid_index", "distance",
                     F.when((F.col("nx") >= 2) & (den > 0), trend).alias("trend"),
                     F.col("sw").alias("weight_sum"))
+
+
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``rows`` and the exact ``median`` of ``value`` in every group; null and NaN count
+    as rows only.
+
+    Equal values are counted before they are sorted, and running sums of the counts
+    find the middle, so a group is never held in memory, as Spark's sorts spill."""
+    v = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
+    counts = df.select(*keys, v.alias("_v")).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    known = F.sum(F.when(F.col("_v").isNotNull(), F.col("_n")).otherwise(0))
+    group = Window.partitionBy(*keys)
+    placed = counts.withColumns({"_upto": known.over(group.orderBy("_v")), "_all": known.over(group)})
+    middle = [F.min(F.when(2 * F.col("_upto") >= F.col("_all") + more, F.col("_v"))) for more in (0, 1)]
+    return placed.groupBy(*keys).agg(F.sum("_n").alias("rows"), ((middle[0] + middle[1]) / 2).alias("median"))

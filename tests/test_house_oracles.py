@@ -2,12 +2,14 @@
 
 import pytest
 
+from halyard.operators.profile import exact_medians
 from halyard.plans import houses
 from halyard.plans.reference_sql import load
 from tests.oracle import assert_matches
 
 JOBS = {
     "house_box_stats": houses.house_box_stats,
+    "house_price_per_zipcode_trend": houses.house_price_per_zipcode_trend,
     "house_price_slope": houses.house_price_slope,
     "house_text_coercion": houses.house_text_coercion,
 }
@@ -39,3 +41,10 @@ def test_regressions_cover_split(spark, sf001):
     assert len(by) == 4
     n = houses.houses(spark, sf001).count()
     assert by[("simple", "train")]["n"] + by[("simple", "test")]["n"] == n
+
+
+def test_medians_of_odd_groups(spark):
+    nan = float("nan")
+    rows = [("a", 1.0), ("a", 1.0), ("a", 4.0), ("a", 9.0), ("b", 3.0), ("b", nan), ("b", None), ("c", nan), (None, 2.0), (None, 5.0)]
+    got = exact_medians(spark.createDataFrame(rows, "k string, x double"), ["k"], "x").collect()
+    assert {r.k: (r["rows"], r["median"]) for r in got} == {"a": (4, 2.5), "b": (3, 3.0), "c": (1, None), None: (2, 3.5)}
