@@ -7,6 +7,11 @@ are ``row_number() <= k`` filters that Spark limits before the shuffle."""
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,23 +112,71 @@ def top_pairs(pairs: DataFrame, k: int = 10, first: int = 100) -> DataFrame:
                                               "rank int, item_a string, item_b string, shared long")
 
 
-def recommend_personal(pairs: DataFrame, sim: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+def _best_unheard(similar: pa.Table, heard: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best items of one block for each user of one block: the products of the
+    users' histories with the similarities, one user at a time."""
+    items = pc.unique(similar["item_b"])
+    items = items.take(pc.sort_indices(items))  # codes in the order in which ties are broken
+    sources = pc.unique(similar["item_a"])
+    source = pc.index_in(similar["item_a"], sources).to_numpy()
+    order = np.argsort(source, kind="stable")
+    target = pc.index_in(similar["item_b"], items).to_numpy()[order]
+    weight = similar["similarity"].to_numpy()[order]
+    starts = np.searchsorted(source[order], np.arange(len(sources) + 1))
+
+    heard = heard.sort_by("user_id")
+    users = heard["user_id"].dictionary_encode().combine_chunks()
+    codes = users.indices.to_numpy()
+    as_source = pc.fill_null(pc.index_in(heard["item"], sources), -1).to_numpy()
+    as_target = pc.fill_null(pc.index_in(heard["item"], items), -1).to_numpy()
+    bounds = np.flatnonzero(np.diff(codes, prepend=-1, append=-1))
+    found = []
+    for first, end in zip(bounds[:-1], bounds[1:]):
+        rows = [slice(starts[i], starts[i + 1]) for i in as_source[first:end] if i >= 0]
+        if not rows:
+            continue
+        total = np.bincount(np.concatenate([target[r] for r in rows]),
+                            np.concatenate([weight[r] for r in rows]), len(items))
+        own = as_target[first:end]
+        total[own[own >= 0]] = 0
+        score = total / (end - first)
+        # Sums of floating-point terms: 12 decimals keep equal scores tied whatever their order.
+        level = np.round(score, 12)
+        best = np.flatnonzero(score > 0)
+        if len(best) > k:
+            best = best[level[best] >= np.partition(level[best], -k)[-k]]
+        best = best[np.lexsort((best, -level[best]))[:k]]
+        found.append((np.full(len(best), codes[first]), best, score[best], level[best]))
+    user, item, score, level = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int),) * 4
+    return pa.table({"user_id": users.dictionary.take(pa.array(user)), "item": items.take(pa.array(item)),
+                     "score": pa.array(score, pa.float64()), "level": pa.array(level, pa.float64())})
+
+
+def recommend_personal(pairs: DataFrame, sim: DataFrame, users: DataFrame, k: int = 10,
+                       block_items: int = 512, block_links: int = 4_000_000, block_history: int = 2_000_000) -> DataFrame:
     """For each user, the ``k`` unseen items with the highest mean similarity
     to the user's history (sum over history / history size); only items with
-    a positive score are candidates."""
-    hist = pairs.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    sizes = hist.groupBy("user_id").agg(F.count(F.lit(1)).alias("_h"))
-    s = hist.join(sim.select(F.col("item_a").alias("item"), "item_b", "similarity").hint("merge"), "item")
-    scores = s.groupBy("user_id", F.col("item_b").alias("item")).agg(F.sum("similarity").alias("_s"))
-    # History sizes: one row per user, broadcast when the check allows, so
-    # the aggregated scores are not shuffled again to meet them.
-    scores = scores.join(hist, ["user_id", "item"], "left_anti").join(checked_broadcast(sizes), "user_id") \
-                   .select("user_id", "item", (F.col("_s") / F.col("_h")).alias("score")) \
-                   .filter(F.col("score") > 0)
-    # Scores are sums of floating-point terms; ranking on 12 decimals keeps
-    # equal scores tied (then broken by item) whatever the summation order.
-    return top_k(scores, ["user_id"], [F.round("score", 12).desc(), F.col("item")], k) \
-        .select("user_id", "rank", "item", "score")
+    a positive score are candidates, ties go to the smaller item.
+
+    Histories and similarities are multiplied block by block, and each task passes on only
+    the ``k`` best items of its block for each user, so the scores of all users and items are
+    never written.  A block has about ``block_items`` items, fewer where they have more than
+    ``block_links`` similar items together, and users with ``block_history`` items together;
+    these bound the size of a task and never change the result."""
+    checkpoint_dir(pairs.sparkSession)
+    sim = sim.select("item_a", "item_b", "similarity").checkpoint()
+    hist = pairs.join(users.select("user_id").distinct(), "user_id", "left_semi").select("user_id", "item")
+    size = sim.agg(F.approx_count_distinct("item_b"), F.count(F.lit(1))).first()
+    item_blocks = math.ceil(max(size[0] / block_items, size[1] / block_links, 1))
+    user_blocks = math.ceil(max(hist.count() / block_history, 1))
+    every = {"users": F.sequence(F.lit(0), F.lit(user_blocks - 1)), "items": F.sequence(F.lit(0), F.lit(item_blocks - 1))}
+    similar = sim.withColumns({"_items": F.pmod(F.xxhash64("item_b"), F.lit(item_blocks)).cast("int"),
+                               "_users": F.explode(every["users"])})
+    heard = hist.withColumns({"_users": F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int"),
+                              "_items": F.explode(every["items"])})
+    best = similar.groupBy("_users", "_items").cogroup(heard.groupBy("_users", "_items")).applyInArrow(
+        lambda left, right: _best_unheard(left, right, k), "user_id string, item string, score double, level double")
+    return top_k(best, ["user_id"], [F.desc("level"), F.col("item")], k).select("user_id", "rank", "item", "score")
 
 
 def precision_recall(recs: DataFrame, held_out: DataFrame, users: DataFrame,

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from halyard.operators.recommend import top_pairs
+from halyard.operators.recommend import item_similarity, recommend_personal, top_pairs
 
 from halyard.plans import songs
 from halyard.plans.reference_sql import load
@@ -56,3 +56,23 @@ def test_top_pairs_match_brute_force(spark):
     few = pairs.where("item in ('s1', 's2', 'alone1')")
     assert [r.item_a for r in top_pairs(few).collect()] == ["s1"]
     assert top_pairs(pairs.limit(0)).count() == 0
+
+
+def test_personal_recommendations_match_brute_force_in_any_blocks(spark):
+    """One listener has heard nearly everything; many scores tie."""
+    rng = random.Random(5)
+    heard = {f"u{u}": {f"s{int(40 * rng.random() ** 2)}" for _ in range(rng.randrange(1, 7))} for u in range(60)}
+    heard["all"] = {f"s{i}" for i in range(50)} - {"s3"}
+    heard["alone"] = {"unknown"}
+    fans = {s: {u for u in heard if s in heard[u]} for s in set().union(*heard.values())}
+    want = set()
+    for user, own in heard.items():
+        scores = {s: round(sum(len(fans[s] & fans[h]) / len(fans[s] | fans[h]) for h in own) / len(own), 12) for s in set(fans) - own}
+        best = sorted((s for s in scores if scores[s] > 0), key=lambda s: (-scores[s], s))[:4]
+        want |= {(user, rank, s, scores[s]) for rank, s in enumerate(best, 1)}
+    pairs = spark.createDataFrame([(u, s) for u, own in heard.items() for s in own], "user_id string, item string")
+    similar = item_similarity(pairs)
+    for sizes in ({}, {"block_items": 7, "block_history": 50}, {"block_links": 100}):
+        got = recommend_personal(pairs, similar, pairs.select("user_id"), 4, **sizes).collect()
+        assert {(r.user_id, r.rank, r.item, round(r.score, 12)) for r in got} == want
+    assert recommend_personal(pairs.limit(0), similar.limit(0), pairs.select("user_id")).count() == 0
