@@ -58,3 +58,21 @@ def composite_join(df: DataFrame, other: DataFrame, left_keys: Sequence[str],
 def semi_join(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys`` (EXISTS)."""
     return df.join(keys.select(key).distinct(), key, "left_semi")
+
+
+def key_report(left: DataFrame, key: str, right: DataFrame, right_key: str) -> DataFrame:
+    """What a join on text keys would meet, as one row: ``rows`` of ``left``, those whose key
+    is ``missing`` (null or empty), ``unmatched`` in ``right`` (and how many different
+    ``unmatched_keys``) and ``ambiguous``, in several rows of ``right``.  Rows are counted per
+    key on both sides before the join, so a frequent key is one row there."""
+    counts = left.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    known = right.groupBy(F.col(right_key).alias("key")).agg(F.count(F.lit(1)).alias("found"))
+    missing = F.coalesce("key", F.lit("")) == ""
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0).cast("long"))
+
+    unmatched = ~missing & F.col("found").isNull()
+    return counts.join(known, "key", "left").agg(
+        total(F.lit(True)).alias("rows"), total(missing).alias("missing"), total(unmatched).alias("unmatched"),
+        F.count_if(unmatched).alias("unmatched_keys"), total(~missing & (F.col("found") > 1)).alias("ambiguous"))

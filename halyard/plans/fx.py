@@ -82,11 +82,14 @@ def fx_bar_cleaning(spark: SparkSession, data_dir: str, out_path: str | None = N
 
 # ---------------------------------------------------------------- aggregates
 
+def four_hour_start(ts: str) -> Column:
+    """Start of the four-hour window (00, 04, 08 ... of each day) around a time."""
+    return (F.date_trunc("hour", F.col(ts)) - F.make_dt_interval(hours=F.hour(ts) % 4)).cast("timestamp_ntz")
+
+
 def four_hour_bars(bars: DataFrame) -> DataFrame:
     """Four-hour bars (windows start at 00, 04, 08 ... of each day)."""
-    start = F.date_trunc("hour", F.col("ts")) - F.make_dt_interval(
-        hours=F.hour("ts") % 4)
-    return (bars.withColumn("window_start", start.cast("timestamp_ntz"))
+    return (bars.withColumn("window_start", four_hour_start("ts"))
                 .groupBy("symbol", "window_start")
                 .agg(F.min_by("open", "ts").alias("open"), F.max("high").alias("high"),
                      F.min("low").alias("low"), F.max_by("close", "ts").alias("close"),
@@ -103,14 +106,12 @@ def fx_timeframe_join(spark: SparkSession, data_dir: str) -> DataFrame:
     (hour mod 4), one column set per slot.  Bar and slots come from one
     grouped aggregation of the one-hour bars."""
     bars = clean_bars(spark, data_dir)
-    start = (F.date_trunc("hour", F.col("ts")) - F.make_dt_interval(hours=F.hour("ts") % 4)) \
-        .cast("timestamp_ntz")
     slot = F.hour("ts") % 4
     ret = pct_change(F.col("close"), F.col("open"))
     aggs = [F.max_by("close", "ts").alias("close")]
     aggs += [F.max(F.when(slot == s, F.col("close"))).alias(f"close_s{s}") for s in range(4)]
     aggs += [F.max(F.when(slot == s, ret)).alias(f"ret_s{s}") for s in range(4)]
-    return bars.withColumn("window_start", start).groupBy("symbol", "window_start").agg(*aggs)
+    return bars.withColumn("window_start", four_hour_start("ts")).groupBy("symbol", "window_start").agg(*aggs)
 
 
 def fx_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,15 +322,15 @@ def fx_oscillators(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- macro events
 
 def macro_changes(spark: SparkSession, data_dir: str, shift_hours: int = 4) -> DataFrame:
-    """Release rows with the shifted day and relative surprise
+    """Release rows with the shifted time, its day and relative surprise
     ``(actual - previous)/previous`` (0 when previous is 0 or null, or
     actual is null)."""
     ev = load_table(spark, data_dir, "macro_events")
-    day = F.to_date(F.col("datetime_gmt") + F.make_dt_interval(hours=F.lit(shift_hours)))
+    released = F.col("datetime_gmt") + F.make_dt_interval(hours=F.lit(shift_hours))
     change = F.when(F.col("actual").isNull() | F.col("previous").isNull() | (F.col("previous") == 0),
                     F.lit(0.0)).otherwise((F.col("actual") - F.col("previous")) / F.col("previous"))
-    return ev.select("currency", F.trim(F.col("event")).alias("event"), day.alias("day"),
-                     "volatility", change.alias("change"))
+    return ev.select("currency", F.trim(F.col("event")).alias("event"), released.alias("released"),
+                     F.to_date(released).alias("day"), "volatility", change.alias("change"))
 
 
 def macro_daily(spark: SparkSession, data_dir: str, shift_hours: int = 4) -> DataFrame:

@@ -9,6 +9,7 @@ from tests.oracle import assert_matches
 JOBS = {
     "table_profile": tables.table_profile,
     "column_describe": tables.column_describe,
+    "unmatched_key_report": tables.unmatched_key_report,
 }
 
 
