@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,30 +50,62 @@ ALPHABETS = {  # by encoding, narrowest first
     "alphanumeric": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 }
+# Candidates with one of these in them overlap a match of its pattern, as all its characters
+# can stand in a candidate.  Matches of assignments can begin before a candidate.
+WITHIN = "AKIA[A-Z0-9]{14,}|[0-9a-f]{16,}"
+TAKEN = "\x01"
+CHUNK = 128
 BINS = 50
 LEVEL = 0.02  # loses one random string in fifty
 FALSE_SHARE = 0.05
 MASK = "[SECRET]"
 
 
-def _places(text: Column, pattern: str, group: int, least: int, kind: int) -> Column:
-    """Spans of the non-overlapping matches of ``pattern``, leftmost first, whose
-    ``group`` has at least ``least`` characters: the text between matches and
-    the matches themselves add up to each match's place."""
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    counted = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(F.transform(between, F.length).alias("gap"), F.transform(found, F.length).alias("size"),
-                         F.transform(counted, F.length).alias("counted"))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _spans(gaps: Column, found: Column, kept: Column, kind: int) -> Column:
+    """Spans of the matches ``found`` that are ``kept``: the text between matches and the
+    matches themselves add up to each match's place.
+
+    Sums go over chunks and then within each, as growing one list by thousands of
+    matches would copy it as often."""
+    parts = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(found, F.length).alias("size"), kept.alias("kept"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
         end = start + F.coalesce(part["size"], F.lit(0))
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(part["counted"] >= least, F.concat(state["spans"], F.array(span)))
+        return F.struct(end.alias("at"), F.when(part["kept"], F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+    def within(chunk: Column, at: Column) -> Column:
+        return F.aggregate(chunk, F.struct(at.alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+
+    def starts(chunks: Column) -> Column:
+        length = lambda chunk: F.aggregate(chunk, F.lit(0), lambda n, p: n + p["gap"] + F.coalesce(p["size"], F.lit(0)))
+        return F.aggregate(F.transform(chunks, length), F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+
+    chunks = _bound(parts, lambda p: F.transform(F.sequence(F.lit(0), F.floor((F.size(p) - 1) / CHUNK).cast("int")),
+                                                 lambda i: F.slice(p, i * CHUNK + 1, F.lit(CHUNK))))
+    return _bound(chunks, lambda c: F.flatten(F.zip_with(c, F.slice(starts(c), F.lit(1), F.size(c)), within)))
+
+
+def _places(text: Column, pattern: str, group: int, least: int, kind: int) -> Column:
+    """Spans of the non-overlapping matches of ``pattern``, leftmost first, whose
+    ``group`` has at least ``least`` characters."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    counted = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    return _spans(F.split(text, pattern, -1), found, F.transform(counted, lambda c: F.length(c) >= least), kind)
+
+
+def _taken(gaps: Column, found: Column, kept: Column) -> Column:
+    """The text again, with TAKEN for each character of the matches that are ``kept``."""
+    shown = F.zip_with(found, kept, lambda f, k: F.when(k, F.repeat(F.lit(TAKEN), F.length(f))).otherwise(f))
+    return F.array_join(F.zip_with(gaps, shown, lambda g, f: F.concat(g, F.coalesce(f, F.lit("")))), "")
 
 
 def pattern_spans(text: Column) -> Column:
@@ -177,20 +210,37 @@ def with_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets",
     underscores appended, if ``docs`` has one of that name."""
     cuts = random_cuts(docs, text_col) if cuts is None else cuts
     text, name = F.coalesce(F.col(text_col), F.lit("")), unused_name(docs, name)
-    out = docs.withColumn(name, pattern_spans(text))
     cut = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]).cast("map<string,double>")
-    kind = len(KINDS)
-
-    def added(base: Column, pattern: str) -> Column:
-        passed = lambda s: F.transform(F.array(tested(F.substring(text, s["start"] + 1, s["end"] - s["start"]))),
-                                       lambda r: r["p"] >= F.coalesce(F.try_element_at(cut, _group(r)), F.lit(LEVEL)))[0]
-        free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return F.filter(F.filter(_places(text, pattern, 0, 20, kind), free), passed)
 
+    def random(string: Column) -> Column:
+        return _bound(tested(string), lambda r: r["p"] >= F.coalesce(F.try_element_at(cut, _group(r)), F.lit(LEVEL)))
+
+    def matched(source: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
+        strings = F.regexp_extract_all(source, F.lit(pattern), F.lit(0))
+        return F.struct(F.split(source, pattern, -1).alias("gaps"), strings.alias("found"), F.transform(strings, keep).alias("kept"))
+
+    def taken(source: Column) -> Column:
+        assign, group, least, words = KINDS["assign"]
+        long_enough = lambda s: F.length(F.regexp_extract(s, assign, group)) >= least
+        marked = _bound(matched(source, assign, long_enough), lambda m: _taken(m["gaps"], m["found"], m["kept"]))
+        return F.when(source.rlike("(?i)" + "|".join(words)) & source.rlike(CANDIDATES[0]), marked).otherwise(source)
+
+    def extended(state: Column, pattern: str, likely: str) -> Column:
+        characters = pattern[:pattern.index("]")].removeprefix("[")
+        alone = f"(?<![{TAKEN}{characters}]){pattern}+(?!{TAKEN})"
+        more = lambda m: F.when(F.exists(m["kept"], lambda k: k), F.struct(
+            F.array_sort(F.concat(state["spans"], _spans(m["gaps"], m["found"], m["kept"], len(KINDS)))).alias("spans"),
+            _taken(m["gaps"], m["found"], m["kept"]).alias("left"))).otherwise(state)
+        return F.when(text.rlike(likely), _bound(matched(state["left"], alone, lambda s: ~s.rlike(WITHIN) & random(s)), more)).otherwise(state)
+
+    # What assignments and random strings take is marked in a copy of the text (``left``), so that
+    # a candidate needn't be compared with all spans found before.
+    free = F.when(F.contains(text, F.lit(TAKEN)), F.translate(text, TAKEN, " ")).otherwise(text)
+    # Each step reads the column of the one before once: more would multiply the plan.
+    out = docs.withColumn(name, F.struct(pattern_spans(text).alias("spans"), _bound(free, taken).alias("left")))
     for pattern, likely in zip(CANDIDATES, (CANDIDATES[0], JOINED, JOINED)):
-        more = F.array_sort(F.concat(F.col(name), added(F.col(name), pattern)))
-        out = out.withColumn(name, F.when(text.rlike(likely), more).otherwise(F.col(name)))
-    return out
+        out = out.withColumn(name, _bound(F.col(name), lambda s: extended(s, pattern, likely)))
+    return out.withColumn(name, F.col(name)["spans"])
 
 
 def listed(spans: Column) -> Column:
