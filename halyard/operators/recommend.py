@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halyard.operators.closest import closest, numbered
 from halyard.operators.joins import checked_broadcast
 from halyard.operators.similarity import sparse_overlap
 from halyard.operators.text import top_k
@@ -86,6 +87,24 @@ def item_similarity(pairs: DataFrame) -> DataFrame:
         (F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared"))).alias("similarity"))
 
 
+def numbered_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Distinct pairs as numbers ``(user, thing)``, and the tables ``(user_id, user)`` and
+    ``(item, thing)`` of what they stand for.  Numbers are in the order of the names."""
+    users, items = numbered(pairs, "user_id", "user"), numbered(pairs, "item", "thing")
+    coded = pairs.join(checked_broadcast(users), "user_id").join(checked_broadcast(items), "item")
+    return coded.select("user", "thing").distinct(), users, items
+
+
+def similar_items(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` rows of ``item_similarity`` with the highest similarity for each ``item_a``,
+    with their ``rank``; ties by ``item_b``.  The table of all pairs is never built."""
+    coded, _, items = numbered_pairs(pairs)
+    near = closest(coded, "thing", "user", k)
+    for side in "ab":
+        near = near.join(items.select(F.col("thing").alias(side), F.col("item").alias(f"item_{side}")), side)
+    return near.select("item_a", "rank", "item_b", "shared", "similarity")
+
+
 def top_pairs(pairs: DataFrame, k: int = 10, first: int = 100) -> DataFrame:
     """The ``k`` pairs of items that most users have both: ``rank`` (from 1),
     ``item_a`` < ``item_b`` and ``shared``; ties by ``item_a``, then ``item_b``.

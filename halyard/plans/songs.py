@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halyard.operators.recommend import (
     interactions, item_similarity, popularity, precision_recall, rank_by_value,
-    recommend_personal, recommend_popular, top_pairs,
+    recommend_personal, recommend_popular, similar_items, top_pairs,
 )
 from halyard.operators.sampling import uniform
 from halyard.operators.text import top_k
@@ -61,9 +61,8 @@ def song_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each song's ``k`` closest songs."""
-    sim = song_item_similarity(spark, data_dir)
-    return top_k(sim, ["song_a"], [F.col("similarity").desc(), F.col("song_b")], k) \
-        .select("song_a", "rank", "song_b", "similarity")
+    sim = similar_items(listens(spark, data_dir).select("user_id", F.col("song_id").alias("item")), k)
+    return sim.select(F.col("item_a").alias("song_a"), "rank", F.col("item_b").alias("song_b"), "similarity")
 
 
 def song_cooccurrence_top_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

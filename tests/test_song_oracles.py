@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from halyard.operators.recommend import item_similarity, recommend_personal, top_pairs
-
+from halyard.operators.recommend import item_similarity, recommend_personal, similar_items, top_pairs
+from halyard.operators.text import top_k
 from halyard.plans import songs
 from halyard.plans.reference_sql import load
 from tests.oracle import assert_matches
@@ -76,3 +77,12 @@ def test_personal_recommendations_match_brute_force_in_any_blocks(spark):
         got = recommend_personal(pairs, similar, pairs.select("user_id"), 4, **sizes).collect()
         assert {(r.user_id, r.rank, r.item, round(r.score, 12)) for r in got} == want
     assert recommend_personal(pairs.limit(0), similar.limit(0), pairs.select("user_id")).count() == 0
+
+
+def test_similar_items_are_the_best_of_all_pairs_which_are_not_built(spark, monkeypatch):
+    rng = random.Random(1)
+    pairs = spark.createDataFrame([(f"u{rng.randrange(40)}", f"s{int(70 * rng.random() ** 2)}") for _ in range(500)], "user_id string, item string")
+    want = top_k(item_similarity(pairs.distinct()), ["item_a"], [F.desc("similarity"), F.col("item_b")], 3)
+    want = {(r.item_a, r["rank"], r.item_b, r.shared, r.similarity) for r in want.collect()}
+    monkeypatch.setattr("halyard.operators.recommend.sparse_overlap", None)
+    assert {tuple(r) for r in similar_items(pairs, 3).collect()} == want
