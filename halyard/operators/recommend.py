@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halyard.operators.closest import closest, numbered
+from halyard.operators.closest import CELLS, Products, Vectors, best_columns, closest, jaccard, numbered
 from halyard.operators.joins import checked_broadcast
 from halyard.operators.similarity import sparse_overlap
 from halyard.operators.text import top_k
@@ -171,17 +171,126 @@ def _best_unheard(similar: pa.Table, heard: pa.Table, k: int) -> pa.Table:
                      "score": pa.array(score, pa.float64()), "level": pa.array(level, pa.float64())})
 
 
-def recommend_personal(pairs: DataFrame, sim: DataFrame, users: DataFrame, k: int = 10,
+def _best_of_block(met: Vectors, sizes: np.ndarray, heard: Vectors, block: int, blocks: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best unheard items of one block for each history of ``heard``, as numbers and
+    scores.  ``met`` holds the histories of all users with an item of the block, ``sizes`` how
+    many users each of its entries has."""
+    items, first, column = np.unique(met.keys, return_index=True, return_inverse=True)
+    sizes, n = sizes[first], len(items)
+    order = np.argsort(column, kind="stable")
+    fans = Vectors(items, np.concatenate([[0], np.cumsum(np.bincount(column, minlength=n))]),
+                   np.repeat(np.arange(len(met.ids)), met.sizes)[order])
+    products, targets = Products(fans), np.flatnonzero(items % blocks == block)
+
+    # Entries of the histories that have a column; long histories are rows of a matrix.
+    source = np.minimum(np.searchsorted(items, heard.keys), n - 1)
+    row, known = np.repeat(np.arange(len(heard.ids)), heard.sizes), items[source] == heard.keys
+    row, source = row[known], source[known]
+    count = np.bincount(row, minlength=len(heard.ids))
+    long = np.flatnonzero(count * 16 > n)
+    place = np.full(len(heard.ids), -1)
+    place[long] = np.arange(len(long))
+    whole = np.zeros((len(long), n))
+    whole[place[row[place[row] >= 0]], source[place[row] >= 0]] = 1
+    short, single = np.flatnonzero((count > 0) & (place < 0)), place[row] < 0
+    entries, ends = source[single], np.cumsum(count[short])
+    own = np.argsort(source, kind="stable")
+    own_row, own_source = row[own], source[own]
+
+    best, scores = np.zeros((len(heard.ids), k), int), np.full((len(heard.ids), k), -np.inf)
+    step = max(2 * CELLS // n, 1)
+    for start in range(0, len(targets), step):
+        now = targets[start:start + step]
+        shared = products.of(fans.rows(now), 0, len(now))[0]
+        similar = np.ascontiguousarray(jaccard(shared, sizes[now], sizes).T)
+        at = np.full(n, -1)
+        at[now] = np.arange(len(now))
+        near = slice(*np.searchsorted(own_source, [now[0], now[-1] + 1]))
+        inside = at[own_source[near]] >= 0
+        heard_row, heard_at = own_row[near][inside], at[own_source[near][inside]]
+        by_row = np.argsort(heard_row, kind="stable")
+        heard_row, heard_at = heard_row[by_row], heard_at[by_row]
+
+        def merge(rows: np.ndarray, total: np.ndarray) -> None:
+            """Takes the sums of similarities of some histories, in ascending order."""
+            mine = slice(*np.searchsorted(heard_row, [rows[0], rows[-1] + 1]))
+            where = np.minimum(np.searchsorted(rows, heard_row[mine]), len(rows) - 1)
+            same = rows[where] == heard_row[mine]
+            total[where[same], heard_at[mine][same]] = 0
+            # Sums of floating-point terms: 12 decimals keep equal scores tied whatever their order.
+            better = np.flatnonzero(np.round(total.max(axis=1) / heard.sizes[rows], 12) > scores[rows, -1])
+            rows, total = rows[better], total[better]
+            level = np.where(total > 0, np.round(total / heard.sizes[rows, None], 12), -np.inf)
+            columns, values = best_columns(level, k)
+            # Items come in ascending order, so the earlier ones win ties.
+            values, columns = np.hstack([scores[rows], values]), np.hstack([best[rows], items[now[columns]]])
+            top = np.argsort(-values, axis=1, kind="stable")[:, :k]
+            scores[rows], best[rows] = np.take_along_axis(values, top, 1), np.take_along_axis(columns, top, 1)
+
+        if len(long):
+            merge(long, whole @ similar)
+        first = 0
+        while first < len(short):
+            begin = ends[first - 1] if first else 0
+            end = max(np.searchsorted(ends, begin + max(CELLS // len(now), 1), side="right"), first + 1)
+            cuts = np.concatenate([[0], ends[first:end - 1] - begin]).astype(int)
+            merge(short[first:end], np.add.reduceat(similar[entries[begin:ends[end - 1]]], cuts, axis=0))
+            first = end
+    return best, scores
+
+
+def _recommend_by_users(pairs: DataFrame, users: DataFrame, k: int, block_history: int, least_blocks: int = 12) -> DataFrame:
+    """``recommend_personal`` with the similarities of ``item_similarity``, which each task
+    works out for its block of items.  It gets the histories that meet the block, and passes on
+    the best of the block.  Users with equal histories are one row."""
+    coded, user_numbers, items = numbered_pairs(pairs)
+    coded = coded.checkpoint()
+    sizes = coded.groupBy("thing").agg(F.count(F.lit(1)).cast("int").alias("size"))
+    packed = coded.join(checked_broadcast(sizes), "thing").groupBy("user").agg(F.array_sort(F.collect_list(F.struct("thing", "size"))).alias("e"))
+    packed = packed.select(F.col("user").alias("id"), F.col("e.thing").alias("keys"), F.col("e.size").alias("sizes")).checkpoint()
+    wanted = user_numbers.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    heard = packed.join(wanted.select(F.col("user").alias("id")), "id", "left_semi").groupBy("keys").agg(F.min("id").alias("id"), F.collect_list("id").alias("alike")).checkpoint()
+    entries = heard.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
+    total, n = coded.count(), items.count()
+    user_blocks = max(math.ceil(entries / block_history), 1)
+    blocks = max(math.ceil(total / block_history), min(math.ceil(n / 256), least_blocks), 1)
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    met = packed.withColumn("items", F.explode(F.array_distinct(F.transform("keys", lambda i: i % blocks)))) \
+                .withColumn("users", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))))
+    asked = heard.select("id", "keys", every.alias("items"), F.pmod(F.xxhash64("id"), F.lit(user_blocks)).cast("int").alias("users"))
+
+    def best(block: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
+        found = np.zeros((0, k), int), np.zeros((0, k))
+        histories = Vectors.of(right.select(["id", "keys"]))
+        if left.num_rows and right.num_rows:
+            left = left.sort_by("id")
+            found = _best_of_block(Vectors.of(left.select(["id", "keys"])), left["sizes"].combine_chunks().flatten().to_numpy(),
+                                   histories, block[0].as_py(), blocks, k)
+        row, i = np.nonzero(found[1] > -np.inf)
+        return pa.table({"id": pa.array(histories.ids[row], pa.int32()), "thing": pa.array(found[0][row, i], pa.int32()), "score": pa.array(found[1][row, i], pa.float64())})
+
+    tasks = 4 * blocks * user_blocks
+    near = met.repartition(tasks, "items", "users").groupBy("items", "users").cogroup(
+        asked.repartition(tasks, "items", "users").groupBy("items", "users")).applyInArrow(best, "id int, thing int, score double")
+    near = top_k(near, ["id"], [F.desc("score"), F.col("thing")], k)
+    near = near.join(heard.select("id", F.explode("alike").alias("user")), "id")
+    return near.join(user_numbers, "user").join(items, "thing").select("user_id", "rank", "item", "score")
+
+
+def recommend_personal(pairs: DataFrame, sim: DataFrame | None, users: DataFrame, k: int = 10,
                        block_items: int = 512, block_links: int = 4_000_000, block_history: int = 2_000_000) -> DataFrame:
     """For each user, the ``k`` unseen items with the highest mean similarity
     to the user's history (sum over history / history size); only items with
-    a positive score are candidates, ties go to the smaller item.
+    a positive score are candidates, ties go to the smaller item.  Without ``sim`` items
+    are as similar as in ``item_similarity``, and that table is never built.
 
     Histories and similarities are multiplied block by block, and each task passes on only
     the ``k`` best items of its block for each user, so the scores of all users and items are
     never written.  A block has about ``block_items`` items, fewer where they have more than
     ``block_links`` similar items together, and users with ``block_history`` items together;
     these bound the size of a task and never change the result."""
+    if sim is None:
+        return _recommend_by_users(pairs, users, k, block_history)
     checkpoint_dir(pairs.sparkSession)
     sim = sim.select("item_a", "item_b", "similarity").checkpoint()
     hist = pairs.join(users.select("user_id").distinct(), "user_id", "left_semi").select("user_id", "item")

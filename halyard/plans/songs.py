@@ -74,7 +74,7 @@ def song_cooccurrence_top_pairs(spark: SparkSession, data_dir: str, k: int = 10)
 def song_personal_recommend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten unheard songs per user by mean similarity to the user's history."""
     pairs = interactions(listens(spark, data_dir))
-    recs = recommend_personal(pairs, item_similarity(pairs), pairs.select("user_id"), k)
+    recs = recommend_personal(pairs, None, pairs.select("user_id"), k)
     return recs.select("user_id", "rank", F.col("item").alias("song_id"), "score")
 
 
@@ -92,7 +92,7 @@ def recommender_comparison(spark: SparkSession, data_dir: str, seed: int = 0,
     users = test.select("user_id").distinct().filter(uniform(F.col("user_id"), f"{seed}:users") < user_share)
     kmax = max(cutoffs)
     pop = recommend_popular(train, users, kmax).select("user_id", "rank", "item")
-    sim = recommend_personal(train, item_similarity(train), users, kmax).select("user_id", "rank", "item")
+    sim = recommend_personal(train, None, users, kmax).select("user_id", "rank", "item")
     a = precision_recall(pop, test, users, cutoffs).withColumn("model", F.lit("popularity"))
     b = precision_recall(sim, test, users, cutoffs).withColumn("model", F.lit("similarity"))
     return a.unionByName(b).select("model", F.col("k").cast("int").alias("k"), "users", "precision", "recall")

@@ -76,6 +76,12 @@ def test_personal_recommendations_match_brute_force_in_any_blocks(spark):
     for sizes in ({}, {"block_items": 7, "block_history": 50}, {"block_links": 100}):
         got = recommend_personal(pairs, similar, pairs.select("user_id"), 4, **sizes).collect()
         assert {(r.user_id, r.rank, r.item, round(r.score, 12)) for r in got} == want
+    for sizes in ({}, {"block_history": 20}):
+        got = recommend_personal(pairs, None, pairs.select("user_id"), 4, **sizes).collect()
+        assert {(r.user_id, r.rank, r.item, round(r.score, 12)) for r in got} == want
+    one = recommend_personal(pairs, None, pairs.where("user_id = 'u7'").select("user_id"), 4).collect()
+    assert {(r.user_id, r.rank, r.item, round(r.score, 12)) for r in one} == {r for r in want if r[0] == "u7"}
+    assert recommend_personal(pairs.limit(0), None, pairs.select("user_id")).count() == 0
     assert recommend_personal(pairs.limit(0), similar.limit(0), pairs.select("user_id")).count() == 0
 
 
