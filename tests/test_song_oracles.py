@@ -92,3 +92,9 @@ def test_similar_items_are_the_best_of_all_pairs_which_are_not_built(spark, monk
     want = {(r.item_a, r["rank"], r.item_b, r.shared, r.similarity) for r in want.collect()}
     monkeypatch.setattr("halyard.operators.recommend.sparse_overlap", None)
     assert {tuple(r) for r in similar_items(pairs, 3).collect()} == want
+
+
+def test_recommenders_are_compared_without_a_table_of_all_pairs(spark, sf0001, monkeypatch):
+    monkeypatch.setattr("halyard.operators.recommend.sparse_overlap", None)
+    got = songs.recommender_comparison(spark, sf0001, user_share=0.5).collect()
+    assert len(got) == 10 and len({r.users for r in got}) == 1 and got[0].users > 0
