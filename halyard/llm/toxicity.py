@@ -8,6 +8,8 @@ result.  A text is as toxic as its worst window."""
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -228,6 +230,14 @@ def _scored(batches: Iterator[pd.DataFrame], model: Model, text_col: str, score_
         yield batch.assign(**{score_col: scores(model, batch[text_col].tolist())})
 
 
+def _release_memory() -> None:
+    """Give memory that is free again back to the system; the C library would keep
+    what training took for as long as the session lasts."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", rows: int = SAMPLE) -> Model:
     """Fit the network on about ``rows`` labelled texts of each class, chosen by
@@ -236,7 +246,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = sample_by_class(marked, id_col, "_toxic", rows)
     sample = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(chosen), id_col).where("_text is not null")
     rows_ = sample.orderBy(id_col, "_text").select("_text", "_toxic").toPandas()
-    return fit(rows_["_text"].tolist(), rows_["_toxic"].tolist())
+    model = fit(rows_["_text"].tolist(), rows_["_toxic"].tolist())
+    _release_memory()
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
