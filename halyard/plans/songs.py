@@ -14,6 +14,7 @@ from halyard.operators.recommend import (
 )
 from halyard.operators.sampling import uniform
 from halyard.operators.text import top_k
+from halyard.session import brief_shuffles, checkpoint_dir
 from halyard.sources.tables import load_table
 
 
@@ -91,8 +92,13 @@ def recommender_comparison(spark: SparkSession, data_dir: str, seed: int = 0,
     test = tagged.filter(~F.col("_train")).drop("_train")
     users = test.select("user_id").distinct().filter(uniform(F.col("user_id"), f"{seed}:users") < user_share)
     kmax = max(cutoffs)
-    pop = recommend_popular(train, users, kmax).select("user_id", "rank", "item")
-    sim = recommend_personal(train, None, users, kmax).select("user_id", "rank", "item")
-    a = precision_recall(pop, test, users, cutoffs).withColumn("model", F.lit("popularity"))
-    b = precision_recall(sim, test, users, cutoffs).withColumn("model", F.lit("similarity"))
-    return a.unionByName(b).select("model", F.col("k").cast("int").alias("k"), "users", "precision", "recall")
+    checkpoint_dir(spark)
+
+    def quality(model: str, recs: DataFrame) -> DataFrame:
+        found = precision_recall(recs.select("user_id", "rank", "item"), test, users, cutoffs)
+        return found.select(F.lit(model).alias("model"), F.col("k").cast("int").alias("k"), "users", "precision", "recall").checkpoint()
+
+    # One after the other, so that only one recommender's intermediate data is on disk.
+    with brief_shuffles(spark):
+        popular = quality("popularity", recommend_popular(train, users, kmax))
+        return popular.unionByName(quality("similarity", recommend_personal(train, None, users, kmax)))

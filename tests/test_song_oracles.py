@@ -11,6 +11,7 @@ from halyard.operators.recommend import item_similarity, recommend_personal, sim
 from halyard.operators.text import top_k
 from halyard.plans import songs
 from halyard.plans.reference_sql import load
+from tests.disk import shuffle_files, soon_gone
 from tests.oracle import assert_matches
 
 JOBS = {
@@ -98,3 +99,9 @@ def test_recommenders_are_compared_without_a_table_of_all_pairs(spark, sf0001, m
     monkeypatch.setattr("halyard.operators.recommend.sparse_overlap", None)
     got = songs.recommender_comparison(spark, sf0001, user_share=0.5).collect()
     assert len(got) == 10 and len({r.users for r in got}) == 1 and got[0].users > 0
+
+
+def test_comparing_recommenders_leaves_no_shuffle_files(spark, sf0001):
+    before = shuffle_files(spark)
+    songs.recommender_comparison(spark, sf0001, user_share=0.5)
+    assert soon_gone(spark, before)
